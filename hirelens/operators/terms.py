@@ -24,7 +24,7 @@ _HEAD = r"^([\p{L}\p{N}_]+|.)"
 
 
 def _head(c: Column) -> Column:
-    return F.regexp_extract(c, F.lit("(?s)" + _HEAD), 1)
+    return F.regexp_extract(c, "(?s)" + _HEAD, 1)
 
 
 def prepare_vocabulary(vocab: DataFrame, term: str = "term", order: str = "term_order") -> DataFrame:
@@ -59,7 +59,7 @@ def match_terms(
         F.col(key).alias("_key"),
         F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(pattern), 1)).alias("_w"),
     ).withColumn("_head", _head(F.col("_w")))
-    after = F.substring(F.col("_w"), F.col("_len") + 1, 1)
+    after = F.substring(F.col("_w"), F.col("_len") + 1, F.lit(1))
     hits = (
         windows.join(terms, "_head")
         .filter(F.col("_w").startswith(F.col("_low")))

@@ -289,22 +289,33 @@ def top_paying_companies(wh: Warehouse, min_n: int = 2, k: int = 15, pool: int |
 
 def salary_box_stats(wh: Warehouse) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of salaries per level."""
-    sal = wh.jobs.filter(F.col(SALARY).isNotNull()).select("experience_level", F.col(SALARY).alias("s"))
-    q = exact_quantiles(sal, ["experience_level"], "s", [0.25, 0.5, 0.75]).select(
-        "experience_level", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    null_level = "\u0000null"
+    sal = wh.jobs.filter(F.col(SALARY).isNotNull()).select(
+        F.coalesce("experience_level", F.lit(null_level)).alias("_lvl"), F.col(SALARY).alias("s")
+    )
+    q = exact_quantiles(sal, ["_lvl"], "s", [0.25, 0.5, 0.75]).select(
+        "_lvl", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo_f = F.col("q1") - 1.5 * F.col("iqr")
-    hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    inside = (F.col("s") >= lo_f) & (F.col("s") <= hi_f)
-    # Null-safe join so that a null level keeps its own box.
-    fences = sal.join(q, sal["experience_level"].eqNullSafe(q["experience_level"])).drop(q["experience_level"])
-    whiskers = fences.groupBy(sal["experience_level"]).agg(
-        F.min(F.when(inside, F.col("s"))).alias("whisker_low"),
-        F.max(F.when(inside, F.col("s"))).alias("whisker_high"),
-        F.count_if(~inside).alias("n_outliers"),
+    inside = (F.col("s") >= F.col("q1") - 1.5 * F.col("iqr")) & (F.col("s") <= F.col("q3") + 1.5 * F.col("iqr"))
+    whiskers = (
+        sal.join(q.select("_lvl", "q1", "q3", "iqr"), "_lvl")
+        .groupBy("_lvl")
+        .agg(
+            F.min(F.when(inside, F.col("s"))).alias("whisker_low"),
+            F.max(F.when(inside, F.col("s"))).alias("whisker_high"),
+            F.count_if(~inside).alias("n_outliers"),
+        )
     )
-    return q.join(whiskers, q["experience_level"].eqNullSafe(whiskers["experience_level"])).select(
-        q["experience_level"], "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers"
+    return q.join(whiskers, "_lvl").select(
+        F.nullif(F.col("_lvl"), F.lit(null_level)).alias("experience_level"),
+        "n",
+        "q1",
+        "median",
+        "q3",
+        "iqr",
+        "whisker_low",
+        "whisker_high",
+        "n_outliers",
     )
 
 

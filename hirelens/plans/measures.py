@@ -99,13 +99,16 @@ def _driving_keys(sl: DataFrame, facts: DataFrame) -> DataFrame:
     bounds = facts.agg(F.min("posting_date").alias("lo"), F.max("posting_date").alias("hi"))
     lo = F.trunc(bounds.select("lo").scalar(), "MM")
     hi = F.trunc(bounds.select("hi").scalar(), "MM")
-    start = F.greatest(F.trunc("date_from", "MM"), lo)
-    stop = F.least(F.trunc("date_to", "MM"), hi)
-    start = F.coalesce(start, lo)
-    stop = F.coalesce(stop, hi)
+    start = F.coalesce(F.greatest(F.trunc("date_from", "MM"), lo), lo)
+    stop = F.coalesce(F.least(F.trunc("date_to", "MM"), hi), hi)
+    # Month bounds are resolved first: subqueries may not sit inside the array lambda below.
+    sl = sl.withColumn("_start", start).withColumn("_stop", stop)
     months = F.when(
-        start.isNotNull() & stop.isNotNull() & (start <= stop),
-        F.transform(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")), lambda d: F.date_format(d, "yyyy-MM")),
+        F.col("_start").isNotNull() & F.col("_stop").isNotNull() & (F.col("_start") <= F.col("_stop")),
+        F.transform(
+            F.sequence(F.col("_start"), F.col("_stop"), F.expr("INTERVAL 1 MONTH")),
+            lambda d: F.date_format(d, "yyyy-MM"),
+        ),
     ).otherwise(F.array().cast("array<string>"))
     undated = F.when(F.col("date_from").isNull() & F.col("date_to").isNull(), F.array(F.lit(_NO_DATE))).otherwise(
         F.array().cast("array<string>")
