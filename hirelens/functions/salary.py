@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelens.functions.numeric import round_half_even
 from hirelens.functions.text import trim_ws
 
 # Multipliers that turn a pay period into a year (period compared upper-cased).
@@ -36,7 +37,7 @@ def annualize(amount: Column, period: Column) -> Column:
 
 def to_usd(annual: Column, units_per_usd: Column) -> Column:
     """Annual amount divided by the currency's units per dollar, to 2 places."""
-    return F.bround(F.try_divide(annual, units_per_usd), 2)
+    return round_half_even(F.try_divide(annual, units_per_usd), 2)
 
 
 def midpoint(lo: Column, hi: Column) -> Column:

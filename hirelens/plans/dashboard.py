@@ -1,6 +1,6 @@
 """Dashboard data sets and exploratory statistics over the warehouse.
 
-Rounding here is half to even (``bround``), and null group keys are dropped from
+Rounding here is half to even (:func:`hirelens.functions.numeric.round_half_even`), and null group keys are dropped from
 frequency rankings. Ties in every ranking go to the smaller name. Most-frequent
 values are found by counting per value (a distributed aggregate) and then taking
 the minimum of (-count, name), never by holding all values of a column in one
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.numeric import round_half_even
+
 from hirelens.operators.quantiles import exact_quantiles, exact_quantiles_global
 from hirelens.plans.views import job_count, jobs_enriched
 from hirelens.plans.warehouse import Warehouse
@@ -66,10 +68,10 @@ def summary_kpis(wh: Warehouse) -> DataFrame:
         "total_companies",
         wh.job_locations.select(F.count_distinct("location_id")).scalar().alias("total_countries"),
         wh.job_skills.select(F.count_distinct("skill_id")).scalar().alias("total_skills_tracked"),
-        F.bround("_avg", 0).alias("avg_salary_usd"),
-        F.bround(median, 0).alias("median_salary_usd"),
-        F.bround(F.try_divide(F.col("_n_sal") * 100.0, F.col("total_jobs")), 1).alias("salary_coverage_pct"),
-        F.bround(F.try_divide(F.col("_remote") * 100.0, F.col("total_jobs")), 1).alias("remote_pct"),
+        round_half_even("_avg", 0).alias("avg_salary_usd"),
+        round_half_even(median, 0).alias("median_salary_usd"),
+        round_half_even(F.try_divide(F.col("_n_sal") * 100.0, F.col("total_jobs")), 1).alias("salary_coverage_pct"),
+        round_half_even(F.try_divide(F.col("_remote") * 100.0, F.col("total_jobs")), 1).alias("remote_pct"),
         "hybrid_count",
         "date_range_start",
         "date_range_end",
@@ -92,8 +94,8 @@ def skill_stats(wh: Warehouse) -> DataFrame:
         .select(
             F.col("skill_name").alias("skill"),
             "postings",
-            F.bround(F.try_divide(F.col("postings") * 100.0, job_count(wh)), 1).alias("pct"),
-            F.bround("_avg", 0).alias("avg_salary"),
+            round_half_even(F.try_divide(F.col("postings") * 100.0, job_count(wh)), 1).alias("pct"),
+            round_half_even("_avg", 0).alias("avg_salary"),
             F.nullif(F.col("_n"), F.lit(0)).alias("n_salaried"),
         )
         .orderBy(F.desc("postings"), "skill")
@@ -116,7 +118,7 @@ def company_stats(wh: Warehouse, k: int = 30) -> DataFrame:
     return top.select(
         F.col("company_name").alias("company"),
         "postings",
-        F.bround("_avg", 0).alias("avg_salary"),
+        round_half_even("_avg", 0).alias("avg_salary"),
         F.nullif(F.col("_n"), F.lit(0)).alias("n_salaried"),
     ).orderBy(F.desc("postings"), "company")
 
@@ -163,9 +165,9 @@ def salaried_experience_pay(wh: Warehouse) -> DataFrame:
         .select(
             "experience_level",
             "level_order",
-            F.bround("_avg", 0).alias("avg_salary"),
-            F.bround("_min", 0).alias("min_salary"),
-            F.bround("_max", 0).alias("max_salary"),
+            round_half_even("_avg", 0).alias("avg_salary"),
+            round_half_even("_min", 0).alias("min_salary"),
+            round_half_even("_max", 0).alias("max_salary"),
             "n_salaried",
         )
         .orderBy("level_order")
@@ -194,7 +196,7 @@ def top_skill_pairs(wh: Warehouse, k: int = 20) -> DataFrame:
 def salary_values(wh: Warehouse) -> DataFrame:
     """Every known salary as a whole number of dollars (half to even)."""
     return wh.jobs.filter(F.col(SALARY).isNotNull()).select(
-        "job_id", F.bround(SALARY, 0).cast("long").alias("salary_usd")
+        "job_id", round_half_even(SALARY, 0).cast("long").alias("salary_usd")
     )
 
 
@@ -219,7 +221,7 @@ def jobs_with_skills(wh: Warehouse) -> DataFrame:
         "employment_type",
         "work_setup",
         "experience_level",
-        *[F.bround(c, 2).alias(c) for c in ("salary_min_usd_annual", "salary_max_usd_annual", SALARY)],
+        *[round_half_even(c, 2).alias(c) for c in ("salary_min_usd_annual", "salary_max_usd_annual", SALARY)],
         "posting_date",
         "job_url",
         F.coalesce(F.col("skills"), F.array().cast("array<string>")).alias("skills"),
@@ -260,14 +262,14 @@ def salary_describe(wh: Warehouse) -> DataFrame:
     )
     return stats.select(
         "n",
-        F.bround(F.try_divide(F.col("n") * 100.0, F.col("_jobs")), 1).alias("coverage_pct"),
-        F.bround("_mean", 0).alias("mean"),
-        F.bround("_std", 0).alias("std"),
-        F.bround("_min", 0).alias("min"),
-        F.bround(q.select("q0").scalar(), 0).alias("q25"),
-        F.bround(q.select("q1").scalar(), 0).alias("median"),
-        F.bround(q.select("q2").scalar(), 0).alias("q75"),
-        F.bround("_max", 0).alias("max"),
+        round_half_even(F.try_divide(F.col("n") * 100.0, F.col("_jobs")), 1).alias("coverage_pct"),
+        round_half_even("_mean", 0).alias("mean"),
+        round_half_even("_std", 0).alias("std"),
+        round_half_even("_min", 0).alias("min"),
+        round_half_even(q.select("q0").scalar(), 0).alias("q25"),
+        round_half_even(q.select("q1").scalar(), 0).alias("median"),
+        round_half_even(q.select("q2").scalar(), 0).alias("q75"),
+        round_half_even("_max", 0).alias("max"),
     )
 
 
@@ -282,7 +284,7 @@ def top_paying_companies(wh: Warehouse, min_n: int = 2, k: int = 15, pool: int |
     if pool is not None:
         pay = pay.orderBy(F.desc("postings"), "company_name").limit(pool)
     stats = pay.filter(F.col("_n") >= min_n).select(
-        F.col("company_name").alias("company"), F.bround("_avg", 0).alias("avg_salary"), F.col("_n").alias("n_salaried")
+        F.col("company_name").alias("company"), round_half_even("_avg", 0).alias("avg_salary"), F.col("_n").alias("n_salaried")
     )
     return ranked(stats, [F.desc("avg_salary"), F.asc("company")], k)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.functions.numeric import round_half_even
 from hirelens.plans import calendar, dashboard, views
 from hirelens.plans.warehouse import Warehouse
 
@@ -63,7 +64,7 @@ def _json_ready(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.bround(F.when(~F.isnan(c), c), 2)
+            c = round_half_even(F.when(~F.isnan(c), c), 2)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
