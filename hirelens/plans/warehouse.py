@@ -207,7 +207,7 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     return out
 
 
-STORED = (*TABLE_NAMES, "rejects", "clean")
+STORED = (*TABLE_NAMES, "rejects")
 
 
 def write_version(spark: SparkSession, wh: Warehouse, version_dir: str, manifest: dict) -> None:
@@ -221,8 +221,16 @@ def write_version(spark: SparkSession, wh: Warehouse, version_dir: str, manifest
     store.publish(spark, version_dir, manifest)
 
 
+def load_version(spark: SparkSession, records: DataFrame, version_dir: str, manifest: dict) -> None:
+    """Clean records are written first; the warehouse is built from that written table,
+    so the first-record aggregate runs once and later stages start from Parquet."""
+    store.write_parquet(records, f"{version_dir}/clean")
+    written_records = spark.read.parquet(f"{version_dir}/clean")
+    write_version(spark, build(written_records), version_dir, manifest)
+
+
 def read_version(spark: SparkSession, version_dir: str) -> Warehouse:
-    return Warehouse(**{name: spark.read.parquet(f"{version_dir}/{name}") for name in STORED})
+    return Warehouse(**{name: spark.read.parquet(f"{version_dir}/{name}") for name in (*STORED, "clean")})
 
 
 def open_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> Warehouse:
@@ -238,7 +246,7 @@ def open_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None
     if not store.is_published(spark, version_dir):
         raw = tables.raw_postings(spark, tables_dir)
         records = clean_plan.clean_records(raw, tables.fx_rates(spark, tables_dir))
-        write_version(spark, build(records), version_dir, {"inputs": inputs})
+        load_version(spark, records, version_dir, {"inputs": inputs})
     return read_version(spark, version_dir)
 
 

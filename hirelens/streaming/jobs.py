@@ -2,8 +2,8 @@
 
 Both jobs read a landing folder of raw posting files with ``readStream`` and
 process it with ``foreachBatch`` under a checkpoint, so a stopped job resumes where
-it left off. ``maxFilesPerTrigger=1`` feeds one arriving file per micro-batch in
-arrival order. Within a micro-batch the first record per URL is taken in ingest
+it left off. Files arrive oldest first, one scrape batch per file, a bounded number
+per micro-batch. Within a micro-batch the first record per URL is taken in ingest
 order (batch, position); across micro-batches, URLs already recorded stay as they
 are (first scrape wins). Each micro-batch publishes its output with a commit file
 (see :mod:`hirelens.streaming.ledger`), so a replayed micro-batch changes nothing.
@@ -31,9 +31,18 @@ URL_STATE = T.StructType([T.StructField("job_url", T.StringType()), T.StructFiel
 COUNTS = T.StructType([T.StructField("posting_month", T.StringType()), T.StructField("postings", T.LongType())])
 
 
-def read_batches(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Raw posting files of the landing folder as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schemas.RAW_POSTINGS).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+def read_batches(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
+    """Raw posting files of the landing folder as a stream, oldest file first.
+
+    A micro-batch may hold several batch files: the first record per URL is taken
+    by (batch, position) inside it, which is what loading the files one by one in
+    batch order gives.
+    """
+    return (
+        spark.readStream.schema(schemas.RAW_POSTINGS)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(landing_dir)
+    )
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:
