@@ -103,3 +103,25 @@ def test_crawl_frontier(spark):
     want = {(f"{BASE}/companies/a/jobs/b", "posting"), (f"{BASE}/companies/z/jobs/q", "posting")}
     want |= {(f"{BASE}/jobs/data-analyst?page={n}", "search") for n in range(2, 31)}
     assert got == want
+
+
+def test_extracted_batch_cleans_like_the_page_fields(spark):
+    """Records appended as a raw batch read back through cleaning with the page's values."""
+    from hirelens.plans import clean
+
+    st = extract.page_fetch_status(pages(spark))
+    vocab = spark.createDataFrame([("SQL", 1, True), ("Python", 2, True), ("R", 6, True)], "term string, term_order int, in_default boolean")
+    extracted = extract.extract_postings(st, vocab)
+    recs = extracted.orderBy("page_id").collect()
+    assert [r.position for r in recs] == list(range(len(recs)))
+    assert len({r.batch for r in recs}) == 1
+    ok = extracted.filter("status = 'ok'").drop("page_id", "status")
+    fx = spark.createDataFrame([("EUR", 0.8)], "currency string, units_per_usd double")
+    got = {r.job_url: r for r in clean.clean_postings(ok, fx).collect()}
+    one = got[f"{BASE}/companies/acme/jobs/a-1"]
+    assert (one.job_title_clean, one.company_clean, one.primary_country, one.country_count) == ("Data Analyst", "Acme", "Poland", 2)
+    assert (one.salary_min_usd_annual, one.salary_max_usd_annual) == (62500.0, 75000.0)
+    assert str(one.posting_date) == "2026-04-30"
+    assert (one.work_setup, one.experience_level, one.required_skills) == ("Hybrid", "Entry Level", ["SQL", "Python", "R"])
+    five = got[f"{BASE}/companies/acme/jobs/a-5"]
+    assert (five.company_clean, five.salary_min_usd_annual, five.country) == (None, None, None)
