@@ -98,7 +98,44 @@ def exact_quantiles(
     return stats.select(*keys, "n").join(small_out.unionByName(big_out), keys)
 
 
-def exact_quantiles_global(df: DataFrame, value: str, probs: Sequence[float], prefix: str = "q", **kw) -> DataFrame:
-    """Exact quantiles over the whole column; one row, or no row when there are no values."""
-    keyed = df.select(F.lit(0).alias("_all"), F.col(value))
-    return exact_quantiles(keyed, ["_all"], value, probs, prefix, **kw).drop("_all")
+def exact_quantiles_global(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    prefix: str = "q",
+    accuracy: int = 100_000,
+    small_group: int = 100_000,
+) -> DataFrame:
+    """Exact quantiles over the whole column; one row, or no row when there are no values.
+
+    The same two paths as :func:`exact_quantiles`, written with scalar subqueries so
+    that no join on a constant key (a cross join) is needed.
+    """
+    vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    delta = 5.0 / accuracy
+    lows = [max(0.0, p - delta) for p in probs]
+    highs = [min(1.0, p + delta) for p in probs]
+    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", lows + highs, accuracy).alias("_br"))
+    n = stats.select("n").scalar()
+    small = vals.filter(n <= small_group).agg(F.percentile("_v", list(probs)).alias("_q")).select("_q").scalar()
+    cols = []
+    for i, p in enumerate(probs):
+        a = stats.select(F.col("_br")[i]).scalar()
+        b = stats.select(F.col("_br")[len(probs) + i]).scalar()
+        pos = F.lit(float(p)) * (n - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        below = vals.filter((n > small_group) & (F.col("_v") < a)).select(F.count(F.lit(1))).scalar()
+        inside = (
+            vals.filter((n > small_group) & (F.col("_v") >= a) & (F.col("_v") <= b))
+            .groupBy("_v")
+            .agg(F.count(F.lit(1)).alias("_c"))
+        )
+        # The bracket holds few distinct values, so one running count over it is small.
+        cum = inside.withColumn(
+            "_cum", F.sum("_c").over(Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)) + below
+        )
+        v_lo = cum.select(F.min(F.when(F.col("_cum") > lo, F.col("_v")))).scalar()
+        v_hi = cum.select(F.min(F.when(F.col("_cum") > hi, F.col("_v")))).scalar()
+        big = F.when(lo == hi, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi)
+        cols.append(F.when(F.col("n") <= small_group, small[i]).otherwise(big).alias(f"{prefix}{i}"))
+    return stats.filter(F.col("n") > 0).select("n", *cols)

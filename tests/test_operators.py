@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.operators.fuzzy import near_duplicate_pairs
 from hirelens.operators.graph import connected_components
 from hirelens.operators.ordering import dense_ids, first_per_key
-from hirelens.operators.quantiles import exact_quantiles
+from hirelens.operators.quantiles import exact_quantiles, exact_quantiles_global
 from hirelens.operators.terms import match_terms
 
 
@@ -116,3 +116,17 @@ def test_match_terms_agrees_with_python_regex(spark):
             if regex.search(r"(?<![\p{L}\p{N}_])" + regex.escape(term.lower()) + r"(?![\p{L}\p{N}_])", t.lower())
         ]
         assert got[i] == want, (t, got[i], want)
+
+
+def test_exact_quantiles_global_both_paths(spark):
+    rnd = np.random.default_rng(9)
+    vals = np.concatenate([rnd.integers(0, 1000, 500), [77] * 200]).astype(float)
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    want = np.quantile(vals, probs, method="linear")
+    for small in (10_000, 50):
+        row = exact_quantiles_global(df, "v", probs, small_group=small, accuracy=1000).first()
+        assert row.n == len(vals)
+        assert np.allclose([row[f"q{i}"] for i in range(len(probs))], want)
+    empty = spark.createDataFrame([(None,)], "v double")
+    assert exact_quantiles_global(empty, "v", [0.5]).count() == 0
