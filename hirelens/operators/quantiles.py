@@ -108,10 +108,15 @@ def exact_quantiles_global(
 ) -> DataFrame:
     """Exact quantiles over the whole column; one row, or no row when there are no values.
 
-    The same two paths as :func:`exact_quantiles`, written with scalar subqueries so
-    that no join on a constant key (a cross join) is needed.
+    The path is chosen from one count, as a size check: up to ``small_group`` values
+    use ``percentile`` directly; above it, the sketch-bracketed path of
+    :func:`exact_quantiles` runs with scalar subqueries, so that no join on a constant
+    key (a cross join) is needed.
     """
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if vals.count() <= small_group:
+        exact = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", list(probs)).alias("_q"))
+        return exact.filter(F.col("n") > 0).select("n", *[F.col("_q")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
     delta = 5.0 / accuracy
     lows = [max(0.0, p - delta) for p in probs]
     highs = [min(1.0, p + delta) for p in probs]
