@@ -433,3 +433,11 @@ def export_star_schema(spark, tables_dir):
 def export_dashboard_data(spark, tables_dir):
     out = output_dir(spark, tables_dir, "dashboard", ["raw_postings", "fx_rates"])
     return exports.export_dashboard_data(_wh(spark, tables_dir), out)
+
+
+def skill_trend(spark, tables_dir):
+    return calendar.skill_trend(_wh(spark, tables_dir))
+
+
+def monthly_salary_by_level(spark, tables_dir):
+    return calendar.monthly_salary_by_level(_wh(spark, tables_dir))

@@ -95,3 +95,46 @@ def salary_bands(wh: Warehouse, width: float = 20000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("postings"))
         .orderBy("band_start")
     )
+
+
+def skill_trend(wh: Warehouse) -> DataFrame:
+    """Postings per skill and posting month, and the skill's share of that month's dated jobs."""
+    dated = wh.jobs.filter(F.col("posting_date").isNotNull()).select(
+        "job_id", year_month(F.col("posting_date")).alias("posting_month")
+    )
+    month_jobs = dated.groupBy("posting_month").agg(F.count(F.lit(1)).alias("_jobs"))
+    per = (
+        wh.job_skills.join(dated, "job_id")
+        .groupBy("posting_month", "skill_id")
+        .agg(F.count(F.lit(1)).alias("postings"))
+        .join(wh.skills, "skill_id")
+        .join(month_jobs, "posting_month")
+    )
+    return per.select(
+        "posting_month",
+        F.col("skill_name").alias("skill"),
+        "postings",
+        F.try_divide(F.col("postings").cast("double"), F.col("_jobs")).alias("share_of_month"),
+    )
+
+
+def monthly_salary_by_level(wh: Warehouse) -> DataFrame:
+    """Mean and exact median salary per posting month and experience level, salaried jobs only."""
+    from hirelens.operators.quantiles import exact_quantiles
+
+    sal = wh.jobs.filter(F.col("posting_date").isNotNull() & F.col(SALARY).isNotNull()).select(
+        year_month(F.col("posting_date")).alias("posting_month"),
+        F.coalesce("experience_level", F.lit("\u0000null")).alias("_lvl"),
+        F.col(SALARY).alias("s"),
+    )
+    avg = sal.groupBy("posting_month", "_lvl").agg(F.avg("s").alias("avg_salary"))
+    med = exact_quantiles(sal, ["posting_month", "_lvl"], "s", [0.5]).select(
+        "posting_month", "_lvl", F.col("n").alias("n_salaried"), F.col("q0").alias("median_salary")
+    )
+    return med.join(avg, ["posting_month", "_lvl"]).select(
+        "posting_month",
+        F.nullif(F.col("_lvl"), F.lit("\u0000null")).alias("experience_level"),
+        "n_salaried",
+        "avg_salary",
+        "median_salary",
+    )
