@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from hirelens.operators.fuzzy import near_duplicate_pairs
 from hirelens.operators.graph import connected_components
