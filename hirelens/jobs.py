@@ -361,22 +361,34 @@ def approx_distinct_companies(spark, tables_dir):
 
 
 def _statuses(spark, tables_dir):
-    return extract.page_fetch_status(tables.job_pages(spark, tables_dir))
+    """Fetch outcomes with the parsed posting, written once per page snapshot and read back.
+
+    Parsing HTML is the costly step of every page job; the outcome table stores the
+    first JobPosting as a VARIANT column, so later jobs read typed fields from
+    Parquet. The table is published with a marker, like the warehouse.
+    """
+    out = output_dir(spark, tables_dir, "page_outcomes", ["job_pages"])
+    if not store.is_published(spark, out):
+        store.write_parquet(extract.page_fetch_status(tables.job_pages(spark, tables_dir)), f"{out}/outcomes")
+        store.publish(spark, out, {"inputs": [tables.table_path(tables_dir, "job_pages")]})
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def _write_seen(spark, tables_dir, statuses) -> str:
+    out = output_dir(spark, tables_dir, "seen_links", ["job_pages", "seen_links"])
+    extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses).write.mode("overwrite").parquet(out)
+    return out
 
 
 def page_fetch_status(spark, tables_dir):
     """Fetch outcome per posting page; also writes the new seen set for the next crawl."""
     statuses = _statuses(spark, tables_dir)
-    out = output_dir(spark, tables_dir, "seen_links", ["job_pages", "seen_links"])
-    extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses).write.mode("overwrite").parquet(out)
+    _write_seen(spark, tables_dir, statuses)
     return statuses.select("page_id", "link", "status")
 
 
 def updated_seen_links(spark, tables_dir):
-    statuses = _statuses(spark, tables_dir)
-    out = output_dir(spark, tables_dir, "seen_links", ["job_pages", "seen_links"])
-    extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(_write_seen(spark, tables_dir, _statuses(spark, tables_dir)))
 
 
 def posting_core_fields(spark, tables_dir):
