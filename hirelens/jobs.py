@@ -250,20 +250,29 @@ def _slicers(spark, tables_dir):
     return tables.slicer_sets(spark, tables_dir)
 
 
+def _facts(spark, tables_dir):
+    """Per-job facts for saved filters, written once per warehouse snapshot and read back."""
+    out = output_dir(spark, tables_dir, "job_facts", ["raw_postings", "fx_rates"])
+    if not store.is_published(spark, out):
+        store.write_parquet(measures.job_facts(_wh(spark, tables_dir)), f"{out}/facts")
+        store.publish(spark, out, {"inputs": ["raw_postings", "fx_rates"]})
+    return spark.read.parquet(f"{out}/facts")
+
+
 def filtered_jobs(spark, tables_dir):
-    return measures.filtered_jobs(_wh(spark, tables_dir), _slicers(spark, tables_dir))
+    return measures.filtered_jobs(_wh(spark, tables_dir), _slicers(spark, tables_dir), facts=_facts(spark, tables_dir))
 
 
 def volume_measures(spark, tables_dir):
-    return measures.volume_measures(_wh(spark, tables_dir), _slicers(spark, tables_dir))
+    return measures.volume_measures(_wh(spark, tables_dir), _slicers(spark, tables_dir), _facts(spark, tables_dir))
 
 
 def salary_measures(spark, tables_dir):
-    return measures.salary_measures(_wh(spark, tables_dir), _slicers(spark, tables_dir))
+    return measures.salary_measures(_wh(spark, tables_dir), _slicers(spark, tables_dir), _facts(spark, tables_dir))
 
 
 def work_mix_measures(spark, tables_dir):
-    return measures.work_mix_measures(_wh(spark, tables_dir), _slicers(spark, tables_dir))
+    return measures.work_mix_measures(_wh(spark, tables_dir), _slicers(spark, tables_dir), _facts(spark, tables_dir))
 
 
 def coverage_measures(spark, tables_dir):
@@ -271,11 +280,11 @@ def coverage_measures(spark, tables_dir):
 
 
 def skill_share(spark, tables_dir):
-    return measures.skill_share(_wh(spark, tables_dir), _slicers(spark, tables_dir))
+    return measures.skill_share(_wh(spark, tables_dir), _slicers(spark, tables_dir), _facts(spark, tables_dir))
 
 
 def skill_kpis(spark, tables_dir):
-    return measures.skill_kpis(_wh(spark, tables_dir), _slicers(spark, tables_dir))
+    return measures.skill_kpis(_wh(spark, tables_dir), _slicers(spark, tables_dir), _facts(spark, tables_dir))
 
 
 def postings_mom(spark, tables_dir):

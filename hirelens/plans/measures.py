@@ -190,8 +190,8 @@ def _with_all_slicers(slicers: DataFrame, per: DataFrame, fill: dict) -> DataFra
     return out
 
 
-def volume_measures(wh: Warehouse, slicers: DataFrame) -> DataFrame:
-    facts = job_facts(wh)
+def volume_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    facts = facts if facts is not None else job_facts(wh)
     per = (
         filtered_jobs(wh, slicers, facts=facts)
         .join(facts.select("job_id", "company_id"), "job_id")
@@ -201,8 +201,8 @@ def volume_measures(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     return _with_all_slicers(slicers, per, {"total_jobs": 0, "total_companies": 0})
 
 
-def salary_measures(wh: Warehouse, slicers: DataFrame) -> DataFrame:
-    facts = job_facts(wh)
+def salary_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    facts = facts if facts is not None else job_facts(wh)
     passing = filtered_jobs(wh, slicers, facts=facts).join(facts, "job_id")
     per = passing.groupBy("slicer_id").agg(
         F.count(SALARY).alias("jobs_with_salary"),
@@ -216,8 +216,8 @@ def salary_measures(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     return out.select("slicer_id", "jobs_with_salary", "salary_coverage", "avg_salary", "median_salary", "min_salary", "max_salary")
 
 
-def work_mix_measures(wh: Warehouse, slicers: DataFrame) -> DataFrame:
-    facts = job_facts(wh)
+def work_mix_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    facts = facts if facts is not None else job_facts(wh)
     passing = filtered_jobs(wh, slicers, facts=facts).join(facts, "job_id")
     n = F.count(F.lit(1))
     per = passing.groupBy("slicer_id").agg(
@@ -256,9 +256,9 @@ def _skill_rows(wh: Warehouse, passing: DataFrame) -> DataFrame:
     return passing.join(wh.job_skills, "job_id").join(wh.skills, "skill_id")
 
 
-def skill_share(wh: Warehouse, slicers: DataFrame) -> DataFrame:
+def skill_share(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Per selection and shown skill: its rows among fully passing jobs over the base job count."""
-    facts = job_facts(wh)
+    facts = facts if facts is not None else job_facts(wh)
     full = filtered_jobs(wh, slicers, facts=facts)
     base = filtered_jobs(wh, slicers, ignore_skills=True, facts=facts).groupBy("slicer_id").agg(
         F.count(F.lit(1)).alias("_base")
@@ -276,8 +276,8 @@ def skill_share(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     )
 
 
-def skill_kpis(wh: Warehouse, slicers: DataFrame) -> DataFrame:
-    facts = job_facts(wh)
+def skill_kpis(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    facts = facts if facts is not None else job_facts(wh)
     passing = filtered_jobs(wh, slicers, facts=facts)
     n_jobs = passing.groupBy("slicer_id").agg(F.count(F.lit(1)).alias("_jobs"))
     per_skill = _skill_rows(wh, passing).groupBy("slicer_id", "skill_name").agg(F.count(F.lit(1)).alias("_n"))
