@@ -222,11 +222,26 @@ def write_version(spark: SparkSession, wh: Warehouse, version_dir: str, manifest
 
 
 def load_version(spark: SparkSession, records: DataFrame, version_dir: str, manifest: dict) -> None:
-    """Clean records are written first; the warehouse is built from that written table,
-    so the first-record aggregate runs once and later stages start from Parquet."""
+    """Write clean records, then the dimensions, then facts and bridges, each stage
+    reading the previous stage's written tables, so that no aggregate or id
+    assignment runs twice; finally check and publish."""
     store.write_parquet(records, f"{version_dir}/clean")
     written_records = spark.read.parquet(f"{version_dir}/clean")
-    write_version(spark, build(written_records), version_dir, manifest)
+    lazy = build(written_records)
+    for name in ("companies", "skills", "locations", "rejects"):
+        store.write_parquet(lazy.table(name), f"{version_dir}/{name}")
+    dims = {name: spark.read.parquet(f"{version_dir}/{name}") for name in ("companies", "skills", "locations")}
+    loadable, _ = split_rejects(written_records)
+    jobs, job_skills, job_locations = resolve(
+        dense_ids(loadable, "batch", "position", id_col="job_id"), dims["companies"], dims["skills"], dims["locations"]
+    )
+    for name, df in (("jobs", jobs), ("job_skills", job_skills), ("job_locations", job_locations)):
+        store.write_parquet(df, f"{version_dir}/{name}")
+    written = read_version(spark, version_dir)
+    bad = check_constraints(written).limit(20).collect()
+    if bad:
+        raise ValueError(f"warehouse constraints violated: {[tuple(r) for r in bad]}")
+    store.publish(spark, version_dir, manifest)
 
 
 def read_version(spark: SparkSession, version_dir: str) -> Warehouse:
