@@ -462,3 +462,11 @@ def skill_trend(spark, tables_dir):
 
 def monthly_salary_by_level(spark, tables_dir):
     return calendar.monthly_salary_by_level(_wh(spark, tables_dir))
+
+
+def batch_quality(spark, tables_dir):
+    return monitoring.batch_quality(tables.raw_postings(spark, tables_dir))
+
+
+def repost_rate_by_company(spark, tables_dir):
+    return analyses.repost_rate_by_company(_wh(spark, tables_dir))

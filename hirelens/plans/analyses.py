@@ -193,3 +193,21 @@ def approx_distinct_companies(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("postings"), F.approx_count_distinct("company_name", rsd).cast("double").alias("approx_companies"))
     )
     return per.join(wh.locations, "location_id").select("country_name", "postings", "approx_companies")
+
+
+def repost_rate_by_company(wh: Warehouse) -> DataFrame:
+    """Per employer: postings, postings that lie in a repost cluster, and their share."""
+    clustered = repost_clusters(wh).select("job_id", F.lit(True).alias("_in"))
+    return (
+        wh.jobs.filter(F.col("company_id").isNotNull())
+        .join(clustered, "job_id", "left")
+        .groupBy("company_id")
+        .agg(F.count(F.lit(1)).alias("postings"), F.count_if(F.coalesce("_in", F.lit(False))).alias("reposted"))
+        .join(wh.companies, "company_id")
+        .select(
+            "company_name",
+            "postings",
+            "reposted",
+            F.try_divide(F.col("reposted").cast("double"), F.col("postings")).alias("repost_share"),
+        )
+    )

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import parse_timestamp
+from hirelens.functions.dates import parse_iso_date, parse_timestamp
+from hirelens.functions.salary import parse_amount
+from hirelens.functions.text import trim_ws
+from hirelens.operators.ordering import first_per_key
 
 
 def batch_arrival_stats(raw: DataFrame) -> DataFrame:
@@ -30,3 +33,32 @@ def batch_arrival_stats(raw: DataFrame) -> DataFrame:
     return per_batch.join(url_stats, "batch").select(
         "batch", "records", "duplicate_rows", "new_urls", "repeat_urls", "first_scraped_at", "last_scraped_at"
     )
+
+
+def batch_quality(raw: DataFrame) -> DataFrame:
+    """Per batch, how much of what the scraper published fails to parse.
+
+    Each distinct (batch, position) record counts once. A field counts as bad when
+    it is published (not null, not blank) but does not parse: salary bounds as
+    decimal numbers, the posting date as a calendar date, the scrape time as an
+    ISO timestamp. Shares are fractions of the batch's records.
+    """
+    records = first_per_key(raw, ["batch", "position"], [])
+
+    def bad(col, parsed):
+        given = F.col(col).isNotNull() & (trim_ws(F.col(col)) != "")
+        return given & parsed.isNull()
+
+    flags = records.select(
+        "batch",
+        (bad("salary_min", parse_amount(F.col("salary_min"))) | bad("salary_max", parse_amount(F.col("salary_max")))).alias("_salary"),
+        bad("posting_date", parse_iso_date(F.col("posting_date"))).alias("_date"),
+        bad("scraped_at", parse_timestamp(F.col("scraped_at"))).alias("_scraped"),
+    )
+    n = F.count(F.lit(1))
+    return flags.groupBy("batch").agg(
+        n.alias("records"),
+        F.try_divide(F.count_if("_salary"), n).alias("bad_salary_share"),
+        F.try_divide(F.count_if("_date"), n).alias("bad_date_share"),
+        F.try_divide(F.count_if("_scraped"), n).alias("bad_scraped_at_share"),
+    )

@@ -56,6 +56,14 @@ def test_repost_pairs_and_clusters(spark, sf001):
     got_c = {r.job_id: (r.cluster_id, r.cluster_size) for r in jobs.repost_clusters(spark, sf001).collect()}
     assert got_c == want_c
 
+    per = {}
+    for r in jobs.jobs_enriched(spark, sf001).collect():
+        if r.company_name is not None:
+            n, k = per.get(r.company_name, (0, 0))
+            per[r.company_name] = (n + 1, k + (r.job_id in want_c))
+    got_rate = {r.company_name: (r.postings, r.reposted, r.repost_share) for r in jobs.repost_rate_by_company(spark, sf001).collect()}
+    assert got_rate == {c: (n, k, k / n) for c, (n, k) in per.items()}
+
 
 def test_approximate_queries_meet_their_bounds(spark, sf001):
     wh = open_warehouse(spark, sf001)
