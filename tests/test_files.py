@@ -8,6 +8,7 @@ from hirelens import schemas
 from hirelens.plans import clean
 from hirelens.sources import files
 
+# A posting made up for the test.
 REC = {
     "job_url": "https://board.example/companies/a/jobs/x-1",
     "job_title": "Data, \"Senior\" Analyst",
