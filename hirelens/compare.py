@@ -30,11 +30,26 @@ def normalise_rows(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def diff(spark_rows, sql_rows, digits: int = 6, show: int = 5) -> str | None:
-    """None when both row multisets agree after rounding floats, else a short description."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(spark_rows, sql_rows, digits: int = 6, show: int = 5, rel: float = 1e-9) -> str | None:
+    """None when both row multisets agree, else a short description.
+
+    Rows are ordered by their values with floats rounded to ``digits`` places, then
+    compared pairwise with floats equal up to a relative tolerance, so that sums
+    taken in a different order still agree.
+    """
     a = normalise_rows(spark_rows, digits)
     b = normalise_rows(sql_rows, digits)
-    if a == b:
+    raw_a = sorted((tuple(_norm(v, 15) for v in r) for r in spark_rows), key=lambda r: tuple((x is None, str(x)) for x in normalise_rows([r], digits)[0]))
+    raw_b = sorted((tuple(_norm(v, 15) for v in r) for r in sql_rows), key=lambda r: tuple((x is None, str(x)) for x in normalise_rows([r], digits)[0]))
+    if len(raw_a) == len(raw_b) and all(_close(x, y, rel) for x, y in zip(raw_a, raw_b)):
         return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:show]
