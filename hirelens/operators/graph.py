@@ -3,7 +3,7 @@
 Each round is a few joins and aggregates over the edge table; a hub node is handled
 by aggregates (min over neighbours) and joins, never by collecting its neighbour
 list. Rounds repeat until the edge set stops changing, which takes O(log^2 n)
-rounds. Every few rounds the edge table is checkpointed to cut the lineage.
+rounds. Every round's edge table is checkpointed to cut the lineage.
 
 After convergence every node points to the smallest node id of its component.
 """
@@ -47,18 +47,22 @@ def _normalise(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, checkpoint_every: int = 2, max_rounds: int = 200) -> DataFrame:
-    """(node, component): component is the smallest node id reachable from node."""
+def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
+    """(node, component): component is the smallest node id reachable from node.
+
+    Each round's edge table is checkpointed, so the convergence test and the next
+    round read it instead of recomputing the round. Both tables are sets, so they
+    are equal when their sizes match and one holds nothing the other lacks.
+    """
     work_root(edges.sparkSession)  # checkpoints go to the session's shared checkpoint dir
-    current = _normalise(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
-    current = current.checkpoint()
-    for i in range(max_rounds):
-        nxt = _normalise(_small_star(_large_star(current)))
-        if (i + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    current = _normalise(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
+    current_n = current.count()
+    for _ in range(max_rounds):
+        nxt = _normalise(_small_star(_large_star(current))).checkpoint()
+        nxt_n = nxt.count()
+        same = nxt_n == current_n and nxt.exceptAll(current).limit(1).count() == 0
+        current, current_n = nxt, nxt_n
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
