@@ -290,3 +290,23 @@ def skill_kpis(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None
         F.try_divide(F.coalesce(F.col("_rows"), F.lit(0)).cast("double"), F.col("_jobs")).alias("avg_skills_per_posting"),
         "top_skill",
     )
+
+
+def restrict(wh: Warehouse, slicers: DataFrame, slicer_id: int, facts: DataFrame | None = None) -> Warehouse:
+    """The warehouse narrowed to the jobs passing one saved selection.
+
+    Jobs and both bridges are semi-joined with the passing job ids, so every report
+    function can run under the selection without duplicating a job; dimensions stay
+    whole, as report slicers narrow facts, not dimension members.
+    """
+    passing = filtered_jobs(wh, slicers.filter(F.col("slicer_id") == F.lit(slicer_id)), facts=facts).select("job_id")
+    return Warehouse(
+        jobs=wh.jobs.join(passing, "job_id", "left_semi"),
+        companies=wh.companies,
+        skills=wh.skills,
+        locations=wh.locations,
+        job_skills=wh.job_skills.join(passing, "job_id", "left_semi"),
+        job_locations=wh.job_locations.join(passing, "job_id", "left_semi"),
+        rejects=wh.rejects,
+        clean=wh.clean,
+    )

@@ -82,3 +82,20 @@ def test_search_equals_brute_force(spark, sf001):
         ][:300]
         want = [(i + 1, j.job_id, tuple(j.skills[:3])) for i, j in enumerate(hits)]
         assert sorted(got.get(q.request_id, [])) == want, q
+
+
+def test_reports_under_a_selection_use_only_passing_jobs(spark, sf001):
+    from hirelens.plans import analyses
+
+    wh, facts = _facts(spark, sf001)
+    slicers = tables.slicer_sets(spark, sf001)
+    for s in slicers.collect()[:6]:
+        passing = [j for j in facts.values() if _passes(s, j)]
+        narrowed = measures.restrict(wh, slicers, s.slicer_id)
+        assert narrowed.jobs.count() == len(passing)
+        want = {}
+        for j in passing:
+            for c in set(j.countries):
+                want[c] = want.get(c, 0) + 1
+        got = {r.country_name: r.postings for r in analyses.country_profile(narrowed).collect()}
+        assert got == want
