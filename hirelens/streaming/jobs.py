@@ -184,18 +184,16 @@ def load_batch(spark: SparkSession, batch: DataFrame, fx_rates: DataFrame, ledge
     )
     for name, df in {"jobs": jobs, "job_skills": job_skills, "job_locations": job_locations}.items():
         df.write.mode("overwrite").parquet(ledger.part(name, batch_id))
-    n_jobs = spark.read.parquet(ledger.part("jobs", batch_id)).count()
-    ledger.commit(
-        batch_id,
-        {
-            "next": {
-                "job": nxt["job"] + n_jobs,
-                "company": nxt["company"] + written["companies"].count(),
-                "skill": nxt["skill"] + written["skills"].count(),
-                "location": nxt["location"] + written["locations"].count(),
-            }
-        },
+    # Rows added per table, counted in one aggregate over the written parts.
+    added = (
+        spark.read.parquet(ledger.part("jobs", batch_id)).select(F.lit("job").alias("t"))
+        .unionByName(written["companies"].select(F.lit("company").alias("t")))
+        .unionByName(written["skills"].select(F.lit("skill").alias("t")))
+        .unionByName(written["locations"].select(F.lit("location").alias("t")))
+        .agg(*[F.count_if(F.col("t") == k).alias(k) for k in ("job", "company", "skill", "location")])
+        .first()
     )
+    ledger.commit(batch_id, {"next": {k: nxt[k] + added[k] for k in ("job", "company", "skill", "location")}})
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, fx_rates: DataFrame, state_dir: str) -> DataFrame:
