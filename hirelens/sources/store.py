@@ -36,9 +36,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
-        current = tempfile.mkdtemp(prefix="hirelens-work-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        sc.setCheckpointDir(current)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-work-"))
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
