@@ -470,3 +470,7 @@ def batch_quality(spark, tables_dir):
 
 def repost_rate_by_company(spark, tables_dir):
     return analyses.repost_rate_by_company(_wh(spark, tables_dir))
+
+
+def posting_lifetime(spark, tables_dir):
+    return calendar.posting_lifetime(_wh(spark, tables_dir))

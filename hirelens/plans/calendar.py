@@ -138,3 +138,26 @@ def monthly_salary_by_level(wh: Warehouse) -> DataFrame:
         "avg_salary",
         "median_salary",
     )
+
+
+def posting_lifetime(wh: Warehouse) -> DataFrame:
+    """How long postings stay open: days from posting_date to valid_through per experience level.
+
+    Jobs with both dates count; n, mean, exact median, least and greatest days.
+    """
+    from hirelens.operators.quantiles import exact_quantiles
+
+    both = wh.jobs.filter(F.col("posting_date").isNotNull() & F.col("valid_through").isNotNull()).select(
+        F.coalesce("experience_level", F.lit("\u0000null")).alias("_lvl"),
+        F.datediff("valid_through", "posting_date").cast("double").alias("days"),
+    )
+    stats = both.groupBy("_lvl").agg(F.avg("days").alias("avg_days"), F.min("days").alias("min_days"), F.max("days").alias("max_days"))
+    med = exact_quantiles(both, ["_lvl"], "days", [0.5]).select("_lvl", "n", F.col("q0").alias("median_days"))
+    return med.join(stats, "_lvl").select(
+        F.nullif(F.col("_lvl"), F.lit("\u0000null")).alias("experience_level"),
+        "n",
+        "avg_days",
+        "median_days",
+        "min_days",
+        "max_days",
+    )
