@@ -102,3 +102,22 @@ def test_calendar_pairs_calendar_year_with_iso_week(spark):
 
     row = df.select(F.year("d").alias("y"), F.weekofyear("d").alias("w")).first()
     assert (row.y, row.w) == (2027, 53)
+
+
+def test_ids_do_not_depend_on_partitioning(spark, sf001):
+    from hirelens.sources import tables
+
+    def load(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            raw = tables.raw_postings(spark, sf001).repartition(parts)
+            wh = warehouse.build(clean.clean_records(raw, tables.fx_rates(spark, sf001)))
+            return (
+                sorted((r.job_id, r.job_url, r.company_id, r.primary_location_id) for r in wh.jobs.collect()),
+                sorted(tuple(r) for r in wh.skills.collect()),
+                sorted(tuple(r) for r in wh.job_locations.collect()),
+            )
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    assert load(3) == load(13)
