@@ -10,10 +10,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import packing, tokens
+from hirelens.llm import decontamination, jaccard_join, packing, quality_ranking, quality_rules, sharding, tokens, url_filter
 from hirelens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+URL_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +39,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 2048 tokens."""
     return tokens.token_counts(spark, _read(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and repeat counts of each document, and whether the quality rules keep it."""
+    return quality_rules.judge_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document, learned from the labels of two thirds of the ids."""
+    return quality_ranking.score_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible shuffle of the documents into 40 shards."""
+    return sharding.shard_documents(_read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's near-duplicate class and its number of links."""
+    return jaccard_join.near_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return decontamination.find_items(spark, _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the character models."""
+    return url_filter.judge_urls(_read(spark, tables_dir, "pages"), URL_RULES)
