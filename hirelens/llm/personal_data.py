@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
 # --- labelled sentences ----------------------------------------------------------------
 
 
-def labelled_sentences(n: int = 600, seed: int = 7) -> list[tuple[str, list[Span]]]:
+def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span]]]:
     """Made-up sentences with the spans of made-up personal data in them, and with harmless numbers."""
     draw = random.Random(seed)
     pick = lambda letters, a, b: "".join(draw.choice(letters) for _ in range(draw.randint(a, b)))
@@ -75,10 +75,16 @@ def labelled_sentences(n: int = 600, seed: int = 7) -> list[tuple[str, list[Span
     key = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     word = lambda: pick(low, 2, 12) + draw.choice(["", "", "", ",", "."])
     shout = lambda: pick(low.upper(), 2, 16) + draw.choice(["", "!!", "."])
+
+    def card() -> str:
+        start = pick(digit, 15, 15)
+        number = next(start + d for d in digit if _luhn(start + d))
+        return draw.choice([number, " ".join(number[i : i + 4] for i in range(0, 16, 4))])
+
     personal = {
         "email": lambda: ("", f"{pick(low, 3, 9)}.{pick(digit, 1, 2)}@{pick(low, 3, 8)}.{pick(low, 2, 7)}.com", ""),
         "ip": lambda: ("", ".".join(str(draw.randint(0, 255)) for _ in range(4)), ""),
-        "card": lambda: ("", draw.choice([pick(digit, 16, 16), " ".join(pick(digit, 4, 4) for _ in range(4))]), ""),
+        "card": lambda: ("", card(), ""),
         "phone": lambda: ("", f"{draw.choice(['+1 ', '+44 ', ''])}({pick(digit, 3, 3)}) {pick(digit, 3, 3)}-{pick(digit, 4, 4)}", ""),
         "secret": lambda: draw.choice(
             [
@@ -104,8 +110,8 @@ def labelled_sentences(n: int = 600, seed: int = 7) -> list[tuple[str, list[Span
     ]
     out = []
     for _ in range(n):
-        text, spans = " ".join(word() for _ in range(draw.randint(0, 4))), []
-        for _ in range(draw.randint(1, 3)):
+        text, spans = " ".join(word() for _ in range(draw.randint(0, 2))), []
+        for _ in range(draw.randint(1, 2)):
             text += " " * bool(text)
             if draw.random() < 0.6:
                 kind = draw.choice(KINDS)
@@ -114,7 +120,7 @@ def labelled_sentences(n: int = 600, seed: int = 7) -> list[tuple[str, list[Span
                 text += before + value + after
             else:
                 text += draw.choice(harmless)()
-            text += "".join(" " + word() for _ in range(draw.randint(0, 4)))
+            text += "".join(" " + word() for _ in range(draw.randint(0, 2)))
         out.append((text, spans))
     return out
 
@@ -190,7 +196,7 @@ def _labels_of(text: str, spans: Iterable[Span]) -> tuple[list[int], list[int]]:
     return shapes, labels
 
 
-def train_field(sentences: Iterable[tuple[str, list[Span]]], steps: int = 250, ridge: float = 1e-3) -> Field:
+def train_field(sentences: Iterable[tuple[str, list[Span]]], steps: int = 120, ridge: float = 1e-3) -> Field:
     """Fit the field by gradient ascent on the mean log-likelihood of (text, spans) examples.
 
     All sentences are padded to one length and go through the forward and backward
@@ -308,7 +314,8 @@ def _trimmed(text: str, kind: str, start: int, end: int) -> Span:
 
 
 def find_spans(texts: list[str], field: Field) -> list[tuple[list[Span], list[Span]]]:
-    """(pattern spans, added spans) of each text; added spans touch no match of a pattern."""
+    """(pattern spans, added spans) of each text; added spans touch none of the first and are
+    no part of a match that failed its pattern's check."""
     found = [pattern_spans(t) if _TELLING.search(t) else ([], []) for t in texts]
     places, words = [], []
     for i, text in enumerate(texts):
@@ -329,9 +336,9 @@ def find_spans(texts: list[str], field: Field) -> list[tuple[list[Span], list[Sp
                 open_span[2] = here[p][1]
     out = []
     for text, (base, failed), extra in zip(texts, found, added, strict=True):
-        taken = [(a, b) for _, a, b in base + failed]
-        spans = [_trimmed(text, *s) for s in extra]
-        out.append((base, [s for s in spans if s[1] < s[2] and not any(s[1] < b and a < s[2] for a, b in taken)]))
+        spans = [s for s in (_trimmed(text, *s) for s in extra) if s[1] < s[2]]
+        spans = [s for s in spans if not any(s[1] < b and a < s[2] for _, a, b in base)]
+        out.append((base, [s for s in spans if not any(a <= s[1] and s[2] <= b for _, a, b in failed)]))
     return out
 
 

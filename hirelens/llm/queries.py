@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import decontamination, jaccard_join, packing, quality_ranking, quality_rules, sharding, tokens, url_filter
+from hirelens.llm import decontamination, jaccard_join, packing, personal_data, quality_ranking, quality_rules, sharding, tokens, url_filter
 from hirelens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the character models."""
     return url_filter.judge_urls(_read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and all spans."""
+    return personal_data.personal_data(spark, _read(spark, tables_dir, "documents"))
