@@ -23,7 +23,7 @@ from hirelens.llm.tokens import balanced
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: Strings that chat templates and tokenizers give a meaning.
-_CONTROL = re.compile(r"\\|<\|[^|<>\s]*\|>|</?s>|\[/?INST\]|<</?SYS>>|<(?:start|end)_of_turn>")
+_CONTROL = re.compile(r"\\|<\|[^|<>\s\\]*\|>|</?s>|\[/?INST\]|<</?SYS>>|<(?:start|end)_of_turn>")
 _TURN = re.compile(r"<\|im_start\|>((?:\\.|[^\\\n])*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 Turn = tuple[str, str]

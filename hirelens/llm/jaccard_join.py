@@ -87,8 +87,8 @@ def _leaf_buckets(texts: DataFrame, trees: int) -> DataFrame:
     return leaves
 
 
-def _compare(sets: list[np.ndarray], side: np.ndarray, threshold: float) -> np.ndarray:
-    """Which members of a bucket are similar; with two sides, only across them."""
+def _compare(sets: list[np.ndarray], side: np.ndarray | None, threshold: float) -> np.ndarray:
+    """Which members of a bucket are similar; given their sides, only across them."""
     m = len(sets)
     sizes = np.array([len(s) for s in sets])
     _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -107,16 +107,16 @@ def _compare(sets: list[np.ndarray], side: np.ndarray, threshold: float) -> np.n
         both += held @ held.T
     similar = both >= threshold * (sizes[:, None] + sizes[None, :] - both) - 1e-6
     np.fill_diagonal(similar, False)
-    if side.min() != side.max():
+    if side is not None:
         similar &= side[:, None] != side[None, :]
     return similar
 
 
-def _bucket_links(node: int, rows: dict[str, list], threshold: float) -> Iterator[tuple]:
-    """(rep, linked, links) for the members of one bucket, or of two of its blocks."""
+def _bucket_links(node: int, low: int, high: int, rows: dict[str, list], threshold: float) -> Iterator[tuple]:
+    """(rep, linked, links) for the members of one block of a bucket, or across two of its blocks."""
     reps, copies = rows["rep"], np.array(rows["copies"], np.int64)
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-    similar = _compare(sets, np.array(rows["side"]), threshold)
+    similar = _compare(sets, None if low == high else np.array(rows["side"]), threshold)
     members = np.flatnonzero(similar.any(axis=1))
     if not len(members):
         return
@@ -159,13 +159,13 @@ def _links(members: DataFrame, threshold: float) -> DataFrame:
                 key = tuple(group[:, a].tolist())
                 if key != current:
                     if len(held["rep"]) > 1:
-                        out += _bucket_links(current[0], held, threshold)
+                        out += _bucket_links(*current, held, threshold)
                     held, current = {n: [] for n in names}, key
                 for n in names:
                     held[n] += columns[n][a:b]
             yield _rows(out)
         if len(held["rep"]) > 1:
-            yield _rows(list(_bucket_links(current[0], held, threshold)))
+            yield _rows(list(_bucket_links(*current, held, threshold)))
 
     def _rows(found: list[tuple]) -> pa.RecordBatch:
         reps, linked, links = zip(*found, strict=True) if found else ((), (), ())

@@ -45,18 +45,31 @@ def _luhn(text: str) -> bool:
     return (sum(digits[::-2]) + sum(doubled)) % 10 == 0
 
 
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Per kind: a character that every match holds, the pattern, and the check of a match.
 PATTERNS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda m: True),
-    "ip": (".", re.compile(r"[0-9]+(?:\.[0-9]+){3}"), lambda m: all(int(p[-4:]) <= 255 and not p[:-4].strip("0") for p in m.split("."))),
+    "ip": (".", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), lambda m: all(int(p[-4:]) <= 255 and not p[:-4].strip("0") for p in m.split("."))),
     "card": ("", re.compile(r"[0-9](?:[\x20-]?[0-9])+"), _luhn),
     "phone": ("+", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda m: 8 <= sum(c.isdigit() for c in m) <= 15),
 }
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """Addresses, found from their ``@`` outwards: a long text without spaces takes no longer than others."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_LOCAL))
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        free = domain.end() if domain else at + 1
+        if domain:
+            yield "email", start, free
+        at = text.find("@", free)
+
+
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(found, failed): matches that pass their kind's check, by kind and place, and those that don't."""
-    found, failed = [], []
+    found, failed = list(_emails(text)), []
     for kind, (sign, pattern, check) in PATTERNS.items():
         if sign in text:
             for m in pattern.finditer(text):
@@ -239,6 +252,12 @@ def train_field(sentences: Iterable[tuple[str, list[Span]]], steps: int = 120, r
     return Field(*np.split(w, 3), moves + barred)
 
 
+@functools.cache
+def standard_field() -> Field:
+    """The field trained on :func:`labelled_sentences`, once per process."""
+    return train_field(labelled_sentences())
+
+
 def decode(field: Field, sequences: list[list[int]]) -> list[np.ndarray]:
     """The likeliest labels of each sequence of word shapes, for all sequences at once."""
     sizes = np.array([len(s) for s in sequences], np.int64)
@@ -284,9 +303,9 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         if high is not None and m.end() <= high - CONTEXT_CHARS:
             continue
         start = m.start()
-        while start > 0:
-            start = max(0, start - CONTEXT_CHARS)
-            if start and (space := _SPACE.search(text, start, m.start())):
+        while start > (high or 0):
+            start, after = max(0, start - CONTEXT_CHARS), start
+            if start and (space := _SPACE.search(text, start, after)):
                 start = space.end()
                 break
         space = _SPACE.search(text, m.end() + CONTEXT_CHARS)
@@ -355,7 +374,7 @@ def personal_data(
     the pattern spans alone, written the same way; ``spans`` adds those of the random
     field trained on ``sentences``. Null and empty texts have none; ids are kept as they are.
     """
-    shared = spark.sparkContext.broadcast(train_field(labelled_sentences() if sentences is None else sentences))
+    shared = spark.sparkContext.broadcast(standard_field() if sentences is None else train_field(sentences))
     counted = KINDS[:4]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -384,7 +403,7 @@ def mask_text(text: str, spans: Iterable[Span]) -> str:
 
 def masked_documents(spark: SparkSession, documents: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with personal data masked in their texts; null texts stay null."""
-    shared = spark.sparkContext.broadcast(train_field(labelled_sentences()))
+    shared = spark.sparkContext.broadcast(standard_field())
     place = documents.columns.index(text_col)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

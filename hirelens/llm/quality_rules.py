@@ -57,9 +57,9 @@ def failed_level(m: Column) -> Column:
 
 
 def _log_factorial(n: Column) -> Column:
-    """Stirling's series at n + 8, stepped back to n; exact to about eleven digits."""
+    """Stirling's series at n + 8, stepped back to n; exact to about ten digits."""
     x = n + 8.0
-    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * F.pow(x, F.lit(3)))
+    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x * x * x) + 1 / (1260 * x * x * x * x * x)
     return series - sum((F.log(n + float(k)) for k in range(1, 9)), F.lit(0.0))
 
 

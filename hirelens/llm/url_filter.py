@@ -70,8 +70,12 @@ def _grams(urls: DataFrame) -> DataFrame:
     )
 
 
-def _model(counts: DataFrame, grams: DataFrame) -> DataFrame:
-    """(gram, ratio): log P(last character | context) under the accepted model less that under the rejected."""
+def probabilities(counts: DataFrame, grams: DataFrame) -> DataFrame:
+    """(gram, p_good, p_bad): each gram's chance of its last character after the others, by either model.
+
+    ``counts`` has the training URLs' grams with their numbers (``good``, ``bad``). Starting
+    from a uniform distribution, each longer context that was seen corrects the shorter one's.
+    """
     model = grams.select("gram", *[F.lit(1 / ALPHABET).alias(f"p_{c}") for c in ("good", "bad")])
     for length in range(1, ORDER + 2):
         tail = counts.groupBy(F.substring("gram", ORDER + 2 - length, length).alias("tail")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
@@ -85,7 +89,19 @@ def _model(counts: DataFrame, grams: DataFrame) -> DataFrame:
             smooth = (F.coalesce(c, F.lit(0)) + kinds * F.col(f"p_{c}")) / (seen + kinds)
             model = model.withColumn(f"p_{c}", F.when(seen > 0, smooth).otherwise(F.col(f"p_{c}")))
         model = model.select("gram", "p_good", "p_bad")
-    return model.select("gram", (F.log("p_good") - F.log("p_bad")).alias("ratio"))
+    return model
+
+
+def _cutoff(held: DataFrame, max_false_block: float) -> float:
+    """Half-way between the tails of the two kinds, but never above the accepted URLs' tail.
+
+    Without both kinds among the held-out examples nothing can be calibrated, and nothing is blocked.
+    """
+    tail = lambda verdict, share: F.percentile_approx(F.when(F.col("known") == verdict, F.col("score")), share, 10_000)
+    accepted, rejected = held.agg(tail("allow", max_false_block), tail("block", 1 - max_false_block)).first()
+    if accepted is None or rejected is None:
+        return -math.inf
+    return min(accepted, (accepted + rejected) / 2)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_false_block: float = 0.05, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -93,8 +109,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_false_block: float =
 
     URLs that a rule decides are the labelled examples: four fifths of them, by hash, train
     the models and the rest set the cutoff, which blocks at most ``max_false_block`` of
-    the accepted ones. Rules always win. Without examples of both kinds, or for null and
-    empty URLs, the verdict of the models is "allow" and the score null. Null and repeated
+    the accepted ones. Rules always win. Without examples of both kinds, and for null and
+    empty URLs, the models' verdict is "allow". Null and repeated
     ids are judged like any other.
     """
     work_root(pages.sparkSession)
@@ -107,14 +123,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_false_block: float =
     grams = _grams(urls)
     learns = lambda verdict: F.count_if((F.col("known") == verdict) & (F.col("fold") > 0))
     counts = grams.groupBy("gram").agg(learns("allow").alias("good"), learns("block").alias("bad")).checkpoint()
-    model = _model(counts, counts.select("gram")).checkpoint()
+    ratio = (F.log("p_good") - F.log("p_bad")).alias("ratio")
+    model = probabilities(counts, counts.select("gram")).select("gram", ratio).checkpoint()
     scored = grams.join(model, "gram").groupBy("_url").agg(F.avg("ratio").alias("score"), F.first("known").alias("known"), F.first("fold").alias("fold")).checkpoint()
 
-    held = scored.filter("fold = 0")
-    both = counts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
-    cutoff = held.filter("known = 'allow'").agg(F.percentile_approx("score", max_false_block, 10_000)).first()[0]
-    if not both["good"] or not both["bad"] or cutoff is None:
-        cutoff = -math.inf
+    cutoff = _cutoff(scored.filter("fold = 0"), max_false_block)
     judged = F.when(F.col("score") < cutoff, "block").otherwise("allow")
     out = rows.join(scored.select("_url", "score"), "_url", "left")
     return out.select(
