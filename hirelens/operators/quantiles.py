@@ -1,146 +1,80 @@
-"""Exact grouped quantiles with linear interpolation, without holding a big group in one task.
+"""Exact grouped quantiles with linear interpolation, in two passes over the values.
 
 The p-quantile of a group of n values sits at position h = p * (n - 1) of the sorted
 values (0-based); with lo = floor(h) and hi = ceil(h) it is
 ``(hi - h) * v[lo] + (h - lo) * v[hi]``, the rule of Spark's ``percentile``.
 
-Groups of at most ``small_group`` values use Spark's exact ``percentile``, whose
-buffer holds at most that many values. For larger groups, a ``percentile_approx``
-sketch (rank error at most n / accuracy) brackets each target rank between two
-values a <= v[r] <= b; only the distinct values inside the bracket are counted, with
-their multiplicities, and the exact value is found by a running count inside that
-small range. A value repeated a million times is one (value, count) row.
+The first pass brackets every wanted position with a ``percentile_approx`` sketch. The
+second counts, for all probabilities at once, the distinct values inside each bracket,
+with one summary row for the values below it and one for those above. A running count
+over these few rows finds the exact values; no task holds a group's values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    prefix: str = "q",
-    accuracy: int = 100_000,
-    small_group: int = 100_000,
-) -> DataFrame:
-    """Per group: ``n`` (non-null values) and one column ``{prefix}{i}`` per probability.
+def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
 
-    Groups without non-null values are absent.
-    """
-    keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+
+def _brackets(probs: Sequence[float], accuracy: int) -> Column:
+    """Low ends, then high ends, five times the sketch's rank error away from each probability."""
     delta = 5.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_br"),
-    )
+    ends = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
+    return F.percentile_approx("_v", ends, accuracy)
 
-    small = (
-        vals.join(stats.filter(F.col("n") <= small_group).select(*keys), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile("_v", list(probs)).alias("_q"))
-    )
-    small_out = small.select(*keys, *[F.col("_q")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
-
-    big_stats = stats.filter(F.col("n") > small_group)
-    targets = big_stats.select(
-        *keys,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("pi"),
-                        F.lit(float(p)).alias("p"),
-                        F.col("_br")[i].alias("a"),
-                        F.col("_br")[len(probs) + i].alias("b"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("t"),
-    ).select(*keys, "n", "t.pi", "t.p", "t.a", "t.b")
-    pos = F.col("p") * (F.col("n") - 1)
-    targets = targets.withColumn("_lo", F.floor(pos)).withColumn("_hi", F.ceil(pos))
-    joined = vals.join(targets, keys)
-    below = joined.groupBy(*keys, "pi").agg(F.count_if(F.col("_v") < F.col("a")).alias("_below"))
-    inside = (
-        joined.filter((F.col("_v") >= F.col("a")) & (F.col("_v") <= F.col("b")))
-        .groupBy(*keys, "pi", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys, "pi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.join(below, [*keys, "pi"])
-        .join(targets.select(*keys, "pi", "p", "n", "_lo", "_hi"), [*keys, "pi"])
-        .withColumn("_cum", F.sum("_c").over(w) + F.col("_below"))
+
+def _located(vals: DataFrame, keys: Sequence[str], probs: Sequence[float], n: Column, ends: Column, prefix: str) -> DataFrame:
+    """One row per group with its exact quantiles, given its size and bracket ends."""
+    v, k = F.col("_v"), len(probs)
+    side = lambda i: F.when(v < ends[i], -1).when(v > ends[k + i], 1).otherwise(0)
+    places = [F.struct(F.lit(i).alias("i"), side(i).alias("side"), F.when(side(i) == 0, v).alias("at")) for i in range(k)]
+    counted = (
+        vals.select(*keys, "_v", n.alias("n"), F.explode(F.array(*places)).alias("p"))
+        .groupBy(*keys, "n", "p.i", "p.side", "p.at")
+        .agg(F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_max"), F.min("_v").alias("_min"))
+        .withColumn("_v", F.when(F.col("side") < 0, F.col("_max")).otherwise(F.col("_min")))
     )
+    upto = Window.partitionBy(*keys, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    running = counted.withColumn("_upto", F.sum("_c").over(upto))
+    h = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1) * (F.col("n") - 1)
     # v[r] is the first value whose running count exceeds r.
-    picked = ranked.groupBy(*keys, "pi", "p", "n", "_lo", "_hi").agg(
-        F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v"))).alias("_vhi"),
+    found = running.withColumn("_h", h).groupBy(*keys, "n", "i", "_h").agg(
+        F.min(F.when(F.col("_upto") > F.floor("_h"), F.col("_v"))).alias("_lo"),
+        F.min(F.when(F.col("_upto") > F.ceil("_h"), F.col("_v"))).alias("_hi"),
     )
-    h = F.col("p") * (F.col("n") - 1)
-    interp = F.when(
-        F.col("_lo") == F.col("_hi"), F.col("_vlo")
-    ).otherwise((F.col("_hi") - h) * F.col("_vlo") + (h - F.col("_lo")) * F.col("_vhi"))
-    big_out = picked.groupBy(*keys).pivot("pi", list(range(len(probs)))).agg(F.first(interp))
-    big_out = big_out.select(*keys, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))])
-
-    return stats.select(*keys, "n").join(small_out.unionByName(big_out), keys)
-
-
-def exact_quantiles_global(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    prefix: str = "q",
-    accuracy: int = 100_000,
-    small_group: int = 100_000,
+    share = F.col("_h") - F.floor("_h")
+    exact = F.when(share == 0, F.col("_lo")).otherwise((1 - share) * F.col("_lo") + share * F.col("_hi"))
+    columns = [F.max(F.when(F.col("i") == i, exact)).alias(f"{prefix}{i}") for i in range(k)]
+    return found.groupBy(*keys, "n").agg(*columns)
+
+
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], prefix: str = "q", accuracy: int = 100_000
 ) -> DataFrame:
+    """Per group: ``n`` (non-null values) and one column ``{prefix}{i}`` per probability.
+
+    Groups without non-null values are absent; null keys are groups like any other.
+    """
+    keys = list(keys)
+    vals = _values(df, keys, value)
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), _brackets(probs, accuracy).alias("_ends"))
+    right = stats.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n", "_ends")
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return _located(vals.join(right, same), keys, probs, F.col("_n"), F.col("_ends"), prefix)
+
+
+def exact_quantiles_global(df: DataFrame, value: str, probs: Sequence[float], prefix: str = "q", accuracy: int = 100_000) -> DataFrame:
     """Exact quantiles over the whole column; one row, or no row when there are no values.
 
-    The path is chosen from one count, as a size check: up to ``small_group`` values
-    use ``percentile`` directly; above it, the sketch-bracketed path of
-    :func:`exact_quantiles` runs with scalar subqueries, so that no join on a constant
-    key (a cross join) is needed.
+    The sketch's one row of bracket ends is read before the second pass is planned.
     """
-    vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if vals.count() <= small_group:
-        exact = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", list(probs)).alias("_q"))
-        return exact.filter(F.col("n") > 0).select("n", *[F.col("_q")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
-    delta = 5.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", lows + highs, accuracy).alias("_br"))
-    n = stats.select("n").scalar()
-    small = vals.filter(n <= small_group).agg(F.percentile("_v", list(probs)).alias("_q")).select("_q").scalar()
-    cols = []
-    for i, p in enumerate(probs):
-        a = stats.select(F.col("_br")[i]).scalar()
-        b = stats.select(F.col("_br")[len(probs) + i]).scalar()
-        pos = F.lit(float(p)) * (n - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        below = vals.filter((n > small_group) & (F.col("_v") < a)).select(F.count(F.lit(1))).scalar()
-        inside = (
-            vals.filter((n > small_group) & (F.col("_v") >= a) & (F.col("_v") <= b))
-            .groupBy("_v")
-            .agg(F.count(F.lit(1)).alias("_c"))
-        )
-        # The bracket holds few distinct values, so one running count over it is small.
-        cum = inside.withColumn(
-            "_cum", F.sum("_c").over(Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)) + below
-        )
-        v_lo = cum.select(F.min(F.when(F.col("_cum") > lo, F.col("_v")))).scalar()
-        v_hi = cum.select(F.min(F.when(F.col("_cum") > hi, F.col("_v")))).scalar()
-        big = F.when(lo == hi, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi)
-        cols.append(F.when(F.col("n") <= small_group, small[i]).otherwise(big).alias(f"{prefix}{i}"))
-    return stats.filter(F.col("n") > 0).select("n", *cols)
+    vals = _values(df, [], value)
+    n, ends = vals.agg(F.count(F.lit(1)), _brackets(probs, accuracy)).first()
+    ends = F.array(*map(F.lit, ends or [0.0] * (2 * len(probs))))
+    return _located(vals, [], probs, F.lit(n), ends, prefix)

@@ -10,13 +10,17 @@ from hirelens.plans.extract import BASE_URL
 
 SEARCH_PATH = "/jobs/data-analyst"
 LINK_PATTERN = r"^/companies/[^/]+/jobs/[^/]+$"
-HREF = r"(?is)<a\b[^>]*?\bhref\s*=\s*\"([^\"]*)\""
+# An anchor's attributes are read one by one, so that only one named href counts and a
+# quoted value may hold anything; values are quoted either way or bare.
+VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]++)"""
+HREF = rf"""(?is)<a(?=[\s/])(?:[\s/]++(?!href[\s=/>])[^\s=>/]++(?:\s*+=\s*+{VALUE})?)*+[\s/]++href\s*+=\s*+({VALUE})"""
 
 
 def hrefs(html) -> F.Column:
     """Anchor hrefs outside HTML comments, with &amp; read as &."""
     return F.transform(
-        F.regexp_extract_all(without_comments(html), F.lit(HREF), 1), lambda h: F.replace(h, F.lit("&amp;"), F.lit("&"))
+        F.regexp_extract_all(without_comments(html), F.lit(HREF), 1),
+        lambda h: F.replace(F.regexp_replace(h, r"^[\"']|[\"']$", ""), F.lit("&amp;"), F.lit("&")),
     )
 
 

@@ -251,7 +251,7 @@ def salary_histogram(wh: Warehouse, bins: int = 20) -> DataFrame:
 
 def salary_describe(wh: Warehouse) -> DataFrame:
     """Count, coverage, mean, sample deviation, min, quartiles and max of salaries."""
-    q = exact_quantiles_global(wh.jobs, SALARY, [0.25, 0.5, 0.75])
+    q = exact_quantiles_global(wh.jobs, SALARY, [0.25, 0.5, 0.75]).select(F.struct("q0", "q1", "q2")).scalar()
     stats = wh.jobs.agg(
         F.count(SALARY).alias("n"),
         F.count(F.lit(1)).alias("_jobs"),
@@ -266,9 +266,9 @@ def salary_describe(wh: Warehouse) -> DataFrame:
         round_half_even("_mean", 0).alias("mean"),
         round_half_even("_std", 0).alias("std"),
         round_half_even("_min", 0).alias("min"),
-        round_half_even(q.select("q0").scalar(), 0).alias("q25"),
-        round_half_even(q.select("q1").scalar(), 0).alias("median"),
-        round_half_even(q.select("q2").scalar(), 0).alias("q75"),
+        round_half_even(q["q0"], 0).alias("q25"),
+        round_half_even(q["q1"], 0).alias("median"),
+        round_half_even(q["q2"], 0).alias("q75"),
         round_half_even("_max", 0).alias("max"),
     )
 

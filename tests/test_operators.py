@@ -28,13 +28,13 @@ def test_dense_ids_follow_global_order_across_buckets(spark):
     assert {(r.batch, r.position, r.idx): r.id for r in got} == expected
 
 
-def test_exact_quantiles_both_paths_match_linear_interpolation(spark):
+def test_exact_quantiles_match_linear_interpolation(spark):
     rnd = np.random.default_rng(3)
     groups = {"small": rnd.normal(100, 10, 7), "big": np.concatenate([rnd.integers(0, 50, 400), [25] * 300]).astype(float), "one": np.array([5.0])}
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, small_group=50, accuracy=1000).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=1000).collect()}
     assert set(got) == {"small", "big", "one"}
     for g, vals in groups.items():
         want = np.quantile(vals, probs, method="linear")
@@ -117,15 +117,24 @@ def test_match_terms_agrees_with_python_regex(spark):
         assert got[i] == want, (t, got[i], want)
 
 
-def test_exact_quantiles_global_both_paths(spark):
+def test_exact_quantiles_of_every_small_group_size(spark):
+    rnd = np.random.default_rng(4)
+    groups = {n: rnd.integers(0, 30, n).astype(float) for n in [*range(1, 41), 20_000, 30_001]}
+    df = spark.createDataFrame([(g, float(v)) for g, vals in groups.items() for v in vals] + [(None, 1.0)], "g int, v double")
+    probs = [0.25, 0.5, 0.75, 0.05, 0.99]
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert got[None].q1 == 1.0
+    for n, vals in groups.items():
+        assert np.allclose([got[n][f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs, method="linear")), n
+
+
+def test_exact_quantiles_global(spark):
     rnd = np.random.default_rng(9)
     vals = np.concatenate([rnd.integers(0, 1000, 500), [77] * 200]).astype(float)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    want = np.quantile(vals, probs, method="linear")
-    for small in (10_000, 50):
-        row = exact_quantiles_global(df, "v", probs, small_group=small, accuracy=1000).first()
-        assert row.n == len(vals)
-        assert np.allclose([row[f"q{i}"] for i in range(len(probs))], want)
+    row = exact_quantiles_global(df, "v", probs, accuracy=1000).first()
+    assert row.n == len(vals)
+    assert np.allclose([row[f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs, method="linear"))
     empty = spark.createDataFrame([(None,)], "v double")
     assert exact_quantiles_global(empty, "v", [0.5]).count() == 0

@@ -10,7 +10,9 @@ BASE = "https://board.example"
 
 
 def ld(obj):
-    return '<script type="application/ld+json">' + (obj if isinstance(obj, str) else json.dumps(obj)) + "</script>"
+    """A block as sites publish it: a closing tag inside a JSON string is escaped."""
+    text = obj if isinstance(obj, str) else json.dumps(obj).replace("</", "<\\/")
+    return '<script type="application/ld+json">' + text + "</script>"
 
 
 POSTING = {
@@ -125,3 +127,25 @@ def test_extracted_batch_cleans_like_the_page_fields(spark):
     assert (one.work_setup, one.experience_level, one.required_skills) == ("Hybrid", "Entry Level", ["SQL", "Python", "R"])
     five = got[f"{BASE}/companies/acme/jobs/a-5"]
     assert (five.company_clean, five.salary_min_usd_annual, five.country) == (None, None, None)
+
+
+def test_blocks_end_at_the_first_closing_tag(spark):
+    broken = '{"@type": "JobPosting", "title": "no end'
+    open_tag = '<script type="application/ld+json">'
+    rows = [
+        (1, ld(broken) + ld(POSTING) + ld(broken)),
+        (2, '5" wide' + ld(POSTING) + "<script>var a = '\"';</script>"),
+        (3, open_tag + json.dumps(POSTING) + "</script>"),  # its description holds an unescaped closing tag
+        (4, "<SCRIPT TYPE='application/ld+json' id=x>" + json.dumps({"@type": "JobPosting"}) + "</SCRIPT >"),
+    ]
+    df = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit(f"{BASE}/companies/a/jobs/b-1"))
+    df = df.withColumn("http_status", F.lit(200)).withColumn("fetched_at", F.current_timestamp())
+    got = {r.page_id: r.status for r in extract.page_fetch_status(df).collect()}
+    assert got == {1: "ok", 2: "ok", 3: "no_posting", 4: "ok"}
+
+
+def test_every_form_of_anchor_href_is_read(spark):
+    html = """<a data-href="/no" class=x href='/single?a=1&amp;b="2"'>x</a><A HREF=/bare>y</A><a title="a > b href='/no'" href = "/double"/>
+    <a hrefs="/no">n</a><abbr href="/no">n</abbr><a name=q>n</a><a/href="/slash"><a href>n</a><a href="">e</a><!-- <a href="/no"> -->"""
+    got = spark.createDataFrame([(html,)], "html string").select(crawl.hrefs(F.col("html")).alias("h")).first().h
+    assert got == ['/single?a=1&b="2"', "/bare", "/double", "/slash", ""]

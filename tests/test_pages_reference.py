@@ -1,7 +1,7 @@
 """Page jobs on the stored pages against a plain-Python reading of the same HTML.
 
-The Python side parses hrefs with the standard library's HTML parser and JSON-LD
-blocks with ``json.JSONDecoder.raw_decode``, independently of the Spark regexes.
+The Python side reads hrefs and JSON-LD blocks with the standard library's HTML and
+JSON parsers, independently of the Spark regexes.
 """
 
 import html as htmllib
@@ -15,24 +15,36 @@ from hirelens import jobs
 from hirelens.sources import tables
 
 BASE = "https://board.example"
-OPEN = re.compile(r'<script\b[^>]*\btype\s*=\s*["\']application/ld\+json["\'][^>]*>', re.I)
 WS = r"[\s\x1c-\x1f]+"
 
 
+class _Scripts(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.inside = [], False
+
+    def handle_starttag(self, tag, attrs):
+        self.inside = tag == "script" and ("type", "application/ld+json") in attrs
+        if self.inside:
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.inside = False
+
+    def handle_data(self, data):
+        if self.inside:
+            self.blocks[-1] += data
+
+
 def _blocks(page):
-    page = re.sub(r"<!--.*?-->", "", page, flags=re.S)
-    dec = json.JSONDecoder()
-    out = []
-    for m in OPEN.finditer(page):
-        rest = page[m.end():]
-        stripped = rest.lstrip()
+    parser = _Scripts()
+    parser.feed(page)
+    parser.close()
+    for block in parser.blocks:
         try:
-            obj, end = dec.raw_decode(stripped)
+            yield json.loads(block)
         except ValueError:
-            continue
-        if re.match(r"\s*</script\s*>", stripped[end:], re.I):
-            out.append(obj)
-    return out
+            pass
 
 
 def _posting(page):
