@@ -25,7 +25,7 @@ from hirelens.plans import (
     views,
 )
 from hirelens.plans import warehouse as wh_plan
-from hirelens.sources import store, tables
+from hirelens.sources import files, store, tables
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> wh_plan.Warehouse:
@@ -45,7 +45,15 @@ def _clean(spark, tables_dir):
 
 
 def clean_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir)
+    """The clean postings; also writes them, both long tables and the cleaning report as files."""
+    cleaned = _clean(spark, tables_dir)
+
+    def write(folder: str) -> None:
+        files.write_cleaned(cleaned, clean.posting_countries_long(cleaned), clean.posting_skills_long(cleaned), folder)
+        exports.write_report(cleaning_report(spark, tables_dir), f"{folder}/cleaning_report.json", single=True)
+
+    store.write_once(spark, output_dir(spark, tables_dir, "cleaned", ["raw_postings", "fx_rates"]), write)
+    return cleaned
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,8 +393,8 @@ def _statuses(spark, tables_dir):
 
 def _write_seen(spark, tables_dir, statuses) -> str:
     out = output_dir(spark, tables_dir, "seen_links", ["job_pages", "seen_links"])
-    extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses).write.mode("overwrite").parquet(out)
-    return out
+    seen = extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses)
+    return store.write_once(spark, out, lambda folder: store.write_parquet(seen, f"{folder}/links")) + "/links"
 
 
 def page_fetch_status(spark, tables_dir):
@@ -430,17 +438,16 @@ def extract_postings(spark, tables_dir):
     """Raw records for every posting page; appends ok records as a batch and writes the seen set."""
     statuses = _statuses(spark, tables_dir)
     out = output_dir(spark, tables_dir, "extract", ["job_pages", "seen_links", "skill_terms"])
-    records = extract.extract_postings(statuses, extract.default_vocabulary(tables.skill_terms(spark, tables_dir)))
-    records.write.mode("overwrite").parquet(f"{out}/records")
-    written = spark.read.parquet(f"{out}/records")
-    # Dynamic partition overwrite appends the new batch and makes a rerun replace it.
-    written.filter("status = 'ok'").drop("page_id", "status").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch").parquet(f"{out}/raw_batches")
-    extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses).write.mode("overwrite").parquet(
-        f"{out}/seen_links"
-    )
-    return written
+    vocabulary = extract.default_vocabulary(tables.skill_terms(spark, tables_dir))
+
+    def write(folder: str) -> None:
+        store.write_parquet(extract.extract_postings(statuses, vocabulary), f"{folder}/records")
+        found = spark.read.parquet(f"{folder}/records").filter("status = 'ok'").drop("page_id", "status")
+        found.write.mode("overwrite").partitionBy("batch").parquet(f"{folder}/raw_batches")
+        seen = extract.updated_seen_links(tables.seen_links(spark, tables_dir), statuses)
+        store.write_parquet(seen, f"{folder}/seen_links")
+
+    return spark.read.parquet(f"{store.write_once(spark, out, write)}/records")
 
 
 # --- exports ------------------------------------------------------------------------
@@ -452,8 +459,11 @@ def export_star_schema(spark, tables_dir):
 
 
 def export_dashboard_data(spark, tables_dir):
+    """Write the dashboard's data sets once per input snapshot; a row for each with its number of records."""
     out = output_dir(spark, tables_dir, "dashboard", ["raw_postings", "fx_rates"])
-    return exports.export_dashboard_data(_wh(spark, tables_dir), out)
+    wh = _wh(spark, tables_dir)
+    store.write_once(spark, out, lambda folder: store.write_parquet(exports.export_dashboard_data(wh, folder), f"{folder}/records"))
+    return spark.read.parquet(f"{out}/records")
 
 
 def skill_trend(spark, tables_dir):

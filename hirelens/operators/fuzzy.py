@@ -47,12 +47,8 @@ def deletion_variants(s: Column, k: int) -> Column:
     return F.array_distinct(out)
 
 
-def near_duplicate_pairs(
-    df: DataFrame, id_col: str, block: Sequence[str], name: str, k: int = 2
-) -> DataFrame:
-    """(id_a, id_b, distance) with id_a < id_b, equal blocks and names within distance k."""
-    block = list(block)
-    recs = df.select(F.col(id_col).alias("_id"), *block, F.col(name).alias("_name"))
+def _close_names(recs: DataFrame, block: list[str], k: int) -> DataFrame:
+    """(*block, _na, _nb, distance) for different names of a block within distance k, _na < _nb."""
     names = recs.select(*block, "_name").distinct()
     multi = names.groupBy(*block).agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") > 1).drop("_d")
     variants = names.join(multi, block, "left_semi").select(
@@ -60,7 +56,7 @@ def near_duplicate_pairs(
     )
     a = variants.select(*block, "_var", F.col("_name").alias("_na"))
     b = variants.select(*block, "_var", F.col("_name").alias("_nb"))
-    name_pairs = (
+    return (
         a.join(b, [*block, "_var"])
         .filter(F.col("_na") < F.col("_nb"))
         .select(*block, "_na", "_nb")
@@ -68,9 +64,17 @@ def near_duplicate_pairs(
         .withColumn("distance", F.levenshtein("_na", "_nb", k))
         .filter((F.col("distance") >= 0) & (F.col("distance") <= k))
     )
+
+
+def near_duplicate_pairs(
+    df: DataFrame, id_col: str, block: Sequence[str], name: str, k: int = 2
+) -> DataFrame:
+    """(id_a, id_b, distance) with id_a < id_b, equal blocks and names within distance k."""
+    block = list(block)
+    recs = df.select(F.col(id_col).alias("_id"), *block, F.col(name).alias("_name"))
     ra = recs.select(*block, F.col("_name").alias("_na"), F.col("_id").alias("_ia"))
     rb = recs.select(*block, F.col("_name").alias("_nb"), F.col("_id").alias("_ib"))
-    cross = name_pairs.join(ra, [*block, "_na"]).join(rb, [*block, "_nb"]).select(
+    cross = _close_names(recs, block, k).join(ra, [*block, "_na"]).join(rb, [*block, "_nb"]).select(
         F.least("_ia", "_ib").alias("id_a"), F.greatest("_ia", "_ib").alias("id_b"), "distance"
     )
     same = (
@@ -79,3 +83,17 @@ def near_duplicate_pairs(
         .select(F.col("_ia").alias("id_a"), F.col("_ib").alias("id_b"), F.lit(0).alias("distance"))
     )
     return cross.unionByName(same)
+
+
+def near_duplicate_edges(df: DataFrame, id_col: str, block: Sequence[str], name: str, k: int = 2) -> DataFrame:
+    """(id_a, id_b) edges that connect what :func:`near_duplicate_pairs` connects, about one per record.
+
+    Records of one name are linked to the smallest id among them, and close names by
+    their smallest ids, so a name that repeats n times gives n - 1 edges.
+    """
+    block = list(block)
+    recs = df.select(F.col(id_col).alias("_id"), *block, F.col(name).alias("_name"))
+    least = recs.groupBy(*block, "_name").agg(F.min("_id").alias("_least"))
+    stars = recs.join(least, [*block, "_name"]).filter(F.col("_id") != F.col("_least")).select(F.col("_least").alias("id_a"), F.col("_id").alias("id_b"))
+    la, lb = (least.select(*block, F.col("_name").alias(n), F.col("_least").alias(i)) for n, i in (("_na", "id_a"), ("_nb", "id_b")))
+    return _close_names(recs, block, k).join(la, [*block, "_na"]).join(lb, [*block, "_nb"]).select("id_a", "id_b").unionByName(stars)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.fuzzy import near_duplicate_pairs
+from hirelens.operators.fuzzy import near_duplicate_edges, near_duplicate_pairs
 from hirelens.operators.graph import connected_components
 from hirelens.operators.quantiles import exact_quantiles
 from hirelens.plans.dashboard import SALARY, level_table
@@ -143,10 +143,10 @@ def salary_outliers(wh: Warehouse, lo: float = 15000, hi: float = 300000) -> Dat
     )
 
 
-def repost_candidates(wh: Warehouse, max_distance: int = 2) -> DataFrame:
-    """Pairs of jobs with the same title (any case) and salary range and nearly the same employer."""
+def _repost_keys(wh: Warehouse) -> DataFrame:
+    """(job_id, _block, _company): reposts share title (any case) and salary range, and nearly the employer."""
     jobs = jobs_enriched(wh).filter(F.col(SALARY).isNotNull() & F.col("company_name").isNotNull())
-    keyed = jobs.select(
+    return jobs.select(
         "job_id",
         F.to_json(
             F.struct(
@@ -157,13 +157,18 @@ def repost_candidates(wh: Warehouse, max_distance: int = 2) -> DataFrame:
         ).alias("_block"),
         F.lower("company_name").alias("_company"),
     )
-    pairs = near_duplicate_pairs(keyed, "job_id", ["_block"], "_company", max_distance)
+
+
+def repost_candidates(wh: Warehouse, max_distance: int = 2) -> DataFrame:
+    """Pairs of jobs with the same title (any case) and salary range and nearly the same employer."""
+    pairs = near_duplicate_pairs(_repost_keys(wh), "job_id", ["_block"], "_company", max_distance)
     return pairs.select(F.col("id_a").alias("job_id_a"), F.col("id_b").alias("job_id_b"), F.col("distance").cast("int"))
 
 
 def repost_clusters(wh: Warehouse) -> DataFrame:
     """Connected groups of reposts: smallest job id of the component and its size."""
-    comp = connected_components(repost_candidates(wh), "job_id_a", "job_id_b")
+    edges = near_duplicate_edges(_repost_keys(wh), "job_id", ["_block"], "_company")
+    comp = connected_components(edges, "id_a", "id_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("job_id"), F.col("component").alias("cluster_id"), "cluster_size"

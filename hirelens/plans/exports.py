@@ -1,11 +1,14 @@
 """File exports for reporting tools: a CSV star schema and the dashboard's JSON data sets.
 
-Writers produce part-file folders in parallel; nothing is gathered into one task.
-CSV text holding commas or quotes is quoted, with quotes doubled.
+CSV tables and the two data sets with a row per job are written as folders of part files,
+in parallel. CSV text holding commas or quotes is quoted, with quotes doubled, and keeps
+its outer spaces. Every JSON file is one valid document.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +16,8 @@ from pyspark.sql import types as T
 from hirelens.functions.numeric import round_half_even
 from hirelens.plans import calendar, dashboard, views
 from hirelens.plans.warehouse import Warehouse
+from hirelens.sources import store
+from hirelens.sources.files import CSV
 
 FACT_COLUMNS = [
     "job_id",
@@ -39,7 +44,7 @@ def fact_jobs(wh: Warehouse) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+    df.write.mode("overwrite").options(**CSV).csv(path)
 
 
 def export_star_schema(wh: Warehouse, out_dir: str) -> DataFrame:
@@ -69,44 +74,54 @@ def _json_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+ROWS_PER_FILE = 20_000
+
+
+def _as_json(df: DataFrame) -> DataFrame:
+    return _json_ready(df).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def write_report(df: DataFrame, path: str, single: bool = False) -> int:
+    """Write a report as one JSON document, in the report's order: an array, or its only row.
+
+    For reports whose size is bounded by a limit or by the number of skills, countries or months.
+    """
+    rows = [r["value"] for r in _as_json(df).collect()]
+    store.write_text(df.sparkSession, path, rows[0] if single else "[" + ",\n".join(rows) + "]")
+    return len(rows)
+
+
+def write_job_rows(df: DataFrame, item: str, path: str) -> int:
+    """Write a row per job as JSON arrays of ``item``, one array for each range of job ids and file."""
+    ranges = df.groupBy(F.floor(F.col("job_id") / ROWS_PER_FILE)).agg(F.sort_array(F.collect_list(F.struct("job_id", F.col(item)))).alias("rows"))
+    arrays = ranges.select(F.to_json(F.col("rows")[item], {"ignoreNullFields": "false"}).alias("value"))
+    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    written = df.sparkSession.read.text(path, wholetext=True)
+    return written.agg(F.coalesce(F.sum(F.json_array_length("value")), F.lit(0))).first()[0]
 
 
-def dashboard_data_sets(wh: Warehouse) -> dict[str, DataFrame]:
-    dist = dashboard.distributions(wh)
-    by_dim = dist.groupBy("dimension").agg(F.map_from_entries(F.collect_list(F.struct("value", "postings"))).alias("m"))
-    distributions = by_dim.agg(F.map_from_entries(F.collect_list(F.struct("dimension", "m"))).alias("distributions"))
-    return {
-        "summary": dashboard.summary_kpis(wh),
+def export_dashboard_data(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Write the ten dashboard data sets as JSON and count their top-level records.
+
+    ``distributions`` is a map of maps from dimension and value to postings;
+    ``salary_distribution`` lists plain numbers.
+    """
+    reports = {
         "skills": dashboard.skill_stats(wh),
         "companies": dashboard.company_stats(wh),
         "countries": views.country_demand(wh),
-        "distributions": distributions,
         "salary_by_experience": dashboard.salaried_experience_pay(wh),
         "monthly_trend": views.monthly_trend(wh),
         "skill_pairs": dashboard.top_skill_pairs(wh),
-        "salary_distribution": dashboard.salary_values(wh).select("salary_usd"),
-        "jobs": dashboard.jobs_with_skills(wh),
     }
-
-
-def export_dashboard_data(wh: Warehouse, out_dir: str) -> DataFrame:
-    """Write the ten dashboard data sets as JSON documents and count their top-level records.
-
-    Record sets are JSON Lines; the distributions set is one object (a map of maps,
-    whose size is bounded by the distinct category values); the salary distribution
-    is a plain list of numbers, one per line.
-    """
-    spark = wh.jobs.sparkSession
-    sets = dashboard_data_sets(wh)
-    counts = []
-    for name, df in sets.items():
-        path = f"{out_dir}/{name}"
-        if name == "salary_distribution":
-            df.select(F.col("salary_usd").cast("string")).write.mode("overwrite").text(path)
-        else:
-            write_json(_json_ready(df), path)
-        written = spark.read.text(path).count() if name != "distributions" else 0
-        counts.append((name, 3 if name == "distributions" else written))
-    return spark.createDataFrame(counts, "name string, records bigint")
+    counts = {"summary": write_report(dashboard.summary_kpis(wh), f"{out_dir}/summary.json", single=True)}
+    counts |= {name: write_report(df, f"{out_dir}/{name}.json") for name, df in reports.items()}
+    by_dimension: dict[str, dict] = {}
+    for r in dashboard.distributions(wh).collect():
+        by_dimension.setdefault(r["dimension"], {})[r["value"]] = r["postings"]
+    store.write_text(wh.jobs.sparkSession, f"{out_dir}/distributions.json", json.dumps(by_dimension, ensure_ascii=False))
+    counts["distributions"] = len(by_dimension)
+    jobs = _json_ready(dashboard.jobs_with_skills(wh))
+    counts["jobs"] = write_job_rows(jobs.select("job_id", F.struct("*").alias("job")), "job", f"{out_dir}/jobs")
+    counts["salary_distribution"] = write_job_rows(_json_ready(dashboard.salary_values(wh)), "salary_usd", f"{out_dir}/salary_distribution")
+    return wh.jobs.sparkSession.createDataFrame(list(counts.items()), "name string, records bigint")

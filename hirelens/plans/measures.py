@@ -11,7 +11,7 @@ setups, or else the posting months its date range covers (a fixed key for undate
 jobs when it has no range). Jobs expose one key row per value of those fields, and
 selections meet jobs through an equi-join on (field, value); the join is small on
 the selection side, so adaptive execution broadcasts it after checking its size.
-The full predicate is then applied to the candidates. Measures aggregate per
+The full predicate is applied in that join. Measures aggregate per
 selection and keep selections that pass nothing.
 """
 
@@ -75,23 +75,20 @@ def job_facts(wh: Warehouse) -> DataFrame:
     )
 
 
-def _job_keys(facts: DataFrame) -> DataFrame:
+def _job_keys() -> Column:
+    """Every (kind, value) that a selection can find a job by, as an array."""
     month = F.coalesce(year_month(F.col("posting_date")), F.lit(_NO_DATE))
-    single = facts.select(
-        "job_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("company").alias("kind"), F.col("company_name").alias("value")),
-                F.struct(F.lit("primary").alias("kind"), F.col("primary_country").alias("value")),
-                F.struct(F.lit("level").alias("kind"), F.col("experience_level").alias("value")),
-                F.struct(F.lit("setup").alias("kind"), F.col("work_setup").alias("value")),
-                F.struct(F.lit("month").alias("kind"), month.alias("value")),
-            )
-        ).alias("k"),
-    ).select("job_id", "k.kind", "k.value")
-    skills = facts.select("job_id", F.lit("skill").alias("kind"), F.explode("skills").alias("value"))
-    countries = facts.select("job_id", F.lit("country").alias("kind"), F.explode("countries").alias("value"))
-    return single.unionByName(skills).unionByName(countries).filter(F.col("value").isNotNull())
+    key = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+    single = F.array(
+        key("company", F.col("company_name")),
+        key("primary", F.col("primary_country")),
+        key("level", F.col("experience_level")),
+        key("setup", F.col("work_setup")),
+        key("month", month),
+    )
+    skills = F.transform("skills", lambda v: key("skill", v))
+    countries = F.transform("countries", lambda v: key("country", v))
+    return F.array_distinct(F.concat(single, skills, countries))
 
 
 def _driving_keys(sl: DataFrame, facts: DataFrame) -> DataFrame:
@@ -132,7 +129,7 @@ def _driving_keys(sl: DataFrame, facts: DataFrame) -> DataFrame:
     )
     return (
         sl.select("slicer_id", choice.alias("c"))
-        .select("slicer_id", F.col("c.kind").alias("kind"), F.explode_outer(F.col("c.vals")).alias("value"))
+        .select("slicer_id", F.col("c.kind").alias("kind"), F.col("c.vals").alias("vals"), F.explode_outer(F.col("c.vals")).alias("value"))
         .filter(F.col("value").isNotNull())
         .distinct()
     )
@@ -167,20 +164,28 @@ def passes(ignore_skills: bool = False) -> Column:
     return out
 
 
-def filtered_jobs(wh: Warehouse, slicers: DataFrame, ignore_skills: bool = False, facts: DataFrame | None = None) -> DataFrame:
-    """(slicer_id, job_id) for every selection and each job passing it, each pair once."""
-    facts = facts if facts is not None else job_facts(wh)
+def passing_jobs(facts: DataFrame, slicers: DataFrame, ignore_skills: bool = False) -> DataFrame:
+    """``slicer_id`` and the job's facts for every selection and each job passing it, each pair once.
+
+    Jobs carry their facts into the join with the selections' keys, so the whole
+    predicate is applied there and only passing pairs go on. A job that meets a selection
+    through several skills or countries is kept at the first of them that the selection lists.
+    """
     sl = normalise_slicers(slicers)
     if ignore_skills:
         sl = sl.withColumn("skills", F.lit(None).cast("array<string>"))
-    candidates = _driving_keys(sl, facts).join(_job_keys(facts), ["kind", "value"]).select("slicer_id", "job_id").distinct()
     attrs = sl.withColumnRenamed("countries", "countries_f").withColumnRenamed("skills", "skills_f")
-    return (
-        candidates.join(attrs, "slicer_id")
-        .join(facts, "job_id")
-        .filter(passes(ignore_skills))
-        .select("slicer_id", "job_id")
-    )
+    wanted = _driving_keys(sl, facts).join(attrs, "slicer_id")
+    several = F.when(F.col("kind") == "skill", F.col("skills")).when(F.col("kind") == "country", F.col("countries"))
+    first = several.isNull() | (F.col("value") == F.get(F.array_intersect("vals", several), F.lit(0)))
+    keyed = facts.withColumn("_k", F.explode(_job_keys())).withColumns({"kind": F.col("_k.kind"), "value": F.col("_k.value")})
+    return keyed.join(wanted, ["kind", "value"]).filter(passes(ignore_skills) & first).select("slicer_id", *facts.columns)
+
+
+def filtered_jobs(wh: Warehouse, slicers: DataFrame, ignore_skills: bool = False, facts: DataFrame | None = None) -> DataFrame:
+    """(slicer_id, job_id) for every selection and each job passing it, each pair once."""
+    facts = facts if facts is not None else job_facts(wh)
+    return passing_jobs(facts, slicers, ignore_skills).select("slicer_id", "job_id")
 
 
 def _with_all_slicers(slicers: DataFrame, per: DataFrame, fill: dict) -> DataFrame:
@@ -193,8 +198,7 @@ def _with_all_slicers(slicers: DataFrame, per: DataFrame, fill: dict) -> DataFra
 def volume_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     facts = facts if facts is not None else job_facts(wh)
     per = (
-        filtered_jobs(wh, slicers, facts=facts)
-        .join(facts.select("job_id", "company_id"), "job_id")
+        passing_jobs(facts, slicers)
         .groupBy("slicer_id")
         .agg(F.count(F.lit(1)).alias("total_jobs"), F.count_distinct("company_id").alias("total_companies"))
     )
@@ -203,7 +207,7 @@ def volume_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None =
 
 def salary_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     facts = facts if facts is not None else job_facts(wh)
-    passing = filtered_jobs(wh, slicers, facts=facts).join(facts, "job_id")
+    passing = passing_jobs(facts, slicers)
     per = passing.groupBy("slicer_id").agg(
         F.count(SALARY).alias("jobs_with_salary"),
         F.try_divide(F.count(SALARY), F.count(F.lit(1))).alias("salary_coverage"),
@@ -218,7 +222,7 @@ def salary_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None =
 
 def work_mix_measures(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     facts = facts if facts is not None else job_facts(wh)
-    passing = filtered_jobs(wh, slicers, facts=facts).join(facts, "job_id")
+    passing = passing_jobs(facts, slicers)
     n = F.count(F.lit(1))
     per = passing.groupBy("slicer_id").agg(
         F.count_if(F.col("work_setup") == "Remote").alias("remote_jobs"),
@@ -257,22 +261,27 @@ def _skill_rows(wh: Warehouse, passing: DataFrame) -> DataFrame:
 
 
 def skill_share(wh: Warehouse, slicers: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """Per selection and shown skill: its rows among fully passing jobs over the base job count."""
+    """Per selection and shown skill: its rows among fully passing jobs over the base job count.
+
+    Every shown skill that any job has is listed, with 0 where no passing job has it; the
+    share is null where no job passes the other filters.
+    """
     facts = facts if facts is not None else job_facts(wh)
-    full = filtered_jobs(wh, slicers, facts=facts)
-    base = filtered_jobs(wh, slicers, ignore_skills=True, facts=facts).groupBy("slicer_id").agg(
-        F.count(F.lit(1)).alias("_base")
+    used = wh.skills.join(wh.job_skills.select("skill_id").distinct(), "skill_id", "left_semi").select("skill_name")
+    every = used.agg(F.collect_list("skill_name")).scalar()  # as many as the vocabulary has terms
+    shown = (
+        normalise_slicers(slicers)
+        .withColumn("_every", every)
+        .select("slicer_id", F.explode(F.array_distinct(F.coalesce("skills", "_every"))).alias("skill_name"))
+        .join(used, "skill_name")
     )
-    shown_list = normalise_slicers(slicers).select("slicer_id", F.col("skills").alias("_shown"))
-    rows = (
-        _skill_rows(wh, full)
-        .join(shown_list, "slicer_id")
-        .filter(F.col("_shown").isNull() | F.array_contains(F.col("_shown"), F.col("skill_name")))
-        .groupBy("slicer_id", "skill_name")
-        .agg(F.count(F.lit(1)).alias("skill_postings"))
-    )
-    return rows.join(base, "slicer_id", "left").select(
-        "slicer_id", "skill_name", "skill_postings", F.try_divide(F.col("skill_postings"), F.col("_base")).alias("share")
+    base = passing_jobs(facts, slicers, ignore_skills=True).groupBy("slicer_id").agg(F.count(F.lit(1)).alias("_base"))
+    rows = _skill_rows(wh, filtered_jobs(wh, slicers, facts=facts)).groupBy("slicer_id", "skill_name").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.coalesce("_n", F.lit(0))
+    return (
+        shown.join(rows, ["slicer_id", "skill_name"], "left")
+        .join(base, "slicer_id", "left")
+        .select("slicer_id", "skill_name", n.alias("skill_postings"), F.try_divide(n, F.col("_base")).alias("share"))
     )
 
 

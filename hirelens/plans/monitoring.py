@@ -43,7 +43,8 @@ def batch_quality(raw: DataFrame) -> DataFrame:
     decimal numbers, the posting date as a calendar date, the scrape time as an
     ISO timestamp. Shares are fractions of the batch's records.
     """
-    records = first_per_key(raw, ["batch", "position"], [])
+    read = ["batch", "position", "salary_min", "salary_max", "posting_date", "scraped_at"]
+    records = first_per_key(raw.select(*read), ["batch", "position"], [])
 
     def bad(col, parsed):
         given = F.col(col).isNotNull() & (trim_ws(F.col(col)) != "")

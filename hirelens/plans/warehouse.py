@@ -188,6 +188,10 @@ def check_constraints(wh: Warehouse) -> DataFrame:
         dup(wh.companies, ["company_id"], "companies.pk"),
         dup(wh.companies, ["company_name"], "companies.name.unique"),
         nulls(wh.companies, "company_name", "companies.name.not_null"),
+        nulls(wh.skills, "skill_name", "skills.name.not_null"),
+        nulls(wh.locations, "country_name", "locations.name.not_null"),
+        *[nulls(wh.job_skills, c, f"job_skills.{c}.not_null") for c in ("job_id", "skill_id")],
+        *[nulls(wh.job_locations, c, f"job_locations.{c}.not_null") for c in ("job_id", "location_id")],
         dup(wh.skills, ["skill_id"], "skills.pk"),
         dup(wh.skills, ["skill_name"], "skills.name.unique"),
         dup(wh.locations, ["location_id"], "locations.pk"),
@@ -210,17 +214,6 @@ def check_constraints(wh: Warehouse) -> DataFrame:
 STORED = (*TABLE_NAMES, "rejects")
 
 
-def write_version(spark: SparkSession, wh: Warehouse, version_dir: str, manifest: dict) -> None:
-    """Write every table, check the written tables, then publish them with one marker."""
-    for name in STORED:
-        store.write_parquet(wh.table(name), f"{version_dir}/{name}")
-    written = read_version(spark, version_dir)
-    bad = check_constraints(written).limit(20).collect()
-    if bad:
-        raise ValueError(f"warehouse constraints violated: {[tuple(r) for r in bad]}")
-    store.publish(spark, version_dir, manifest)
-
-
 def load_version(spark: SparkSession, records: DataFrame, version_dir: str, manifest: dict) -> None:
     """Write clean records, then the dimensions, then facts and bridges, each stage
     reading the previous stage's written tables, so that no aggregate or id

@@ -47,6 +47,10 @@ CLEAN_CSV = T.StructType(
 )
 
 
+#: How CSV files are written and read: quotes doubled, outer spaces and line breaks kept.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+
+
 def read_raw_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Raw records from JSON-array batch files, with batch (file stem) and position.
 
@@ -77,13 +81,12 @@ def write_cleaned(clean: DataFrame, countries_long: DataFrame, skills_long: Data
         *CLEAN_CSV.fieldNames()
     )
     for name, df in (("jobs_clean", flat), ("job_countries", countries_long), ("job_skills", skills_long)):
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{path}/{name}")
+        df.write.mode("overwrite").options(**CSV).csv(f"{path}/{name}")
 
 
 def read_cleaned(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read the three cleaned CSV tables back with explicit schemas."""
-    opts = {"header": True, "escape": '"', "multiLine": True}
-    clean = spark.read.options(**opts).schema(CLEAN_CSV).csv(f"{path}/jobs_clean")
-    countries = spark.read.options(**opts).schema("job_url string, ordinal int, country string").csv(f"{path}/job_countries")
-    skills = spark.read.options(**opts).schema("job_url string, ordinal int, skill string").csv(f"{path}/job_skills")
+    clean = spark.read.options(**CSV).schema(CLEAN_CSV).csv(f"{path}/jobs_clean")
+    countries = spark.read.options(**CSV).schema("job_url string, ordinal int, country string").csv(f"{path}/job_countries")
+    skills = spark.read.options(**CSV).schema("job_url string, ordinal int, skill string").csv(f"{path}/job_skills")
     return clean, countries, skills

@@ -1,8 +1,10 @@
 """Where jobs write their tables, and how a set of tables is published atomically.
 
-A *work root* is the shared folder that the cluster names in
-``spark.checkpoint.dir``. Only when the session has none (a laptop or a test) does
-:func:`work_root` create a private folder and register it as the checkpoint dir.
+The *work root* lies in the shared folder that the cluster names in
+``spark.checkpoint.dir`` (or that the application gave to ``setCheckpointDir``). It is the
+same in every session with that setting, so tables are built once and streams resume.
+Only a local session without a setting gets a private folder; on a cluster a missing
+setting is an error, because executors would write to disks of their own.
 
 A *version* is a folder holding several tables. It becomes visible only once its
 marker file ``_PUBLISHED`` exists, and the marker is written after every table
@@ -13,11 +15,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_PUBLISHED"
+#: Raise the number when stored tables change their meaning or columns.
+LAYOUT = "hirelens-2"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -28,17 +35,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint dir."""
+    """The folder for written tables, shared by all sessions with the same checkpoint setting."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-    if not current:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-work-"))
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            folder = tempfile.mkdtemp(prefix="hirelens-work-")
+        sc.setCheckpointDir(folder)
+    # Spark puts each session's checkpoints into a random folder below the one that was set.
+    return f"{sc.getCheckpointDir().rstrip('/').rpartition('/')[0]}/{LAYOUT}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -47,7 +54,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file in one create call (used for markers and manifests)."""
+    """Write a small file, replacing an existing one."""
     fs, p = _hadoop_fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -56,6 +63,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under another name, then rename it: once it exists, it is complete.
+
+    An existing one stays as it is.
+    """
+    fs, p = _hadoop_fs(spark, path)
+    draft_path = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    _, draft = _hadoop_fs(spark, draft_path)
+    write_text(spark, draft_path, text)
+    if fs.exists(p) or not fs.rename(draft, p):
+        fs.delete(draft, False)
+        if not fs.exists(p):
+            raise OSError(f"could not write {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     fs, p = _hadoop_fs(spark, path)
@@ -80,17 +102,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short hash of the paths, sizes and modification times of input files."""
+    """A short hash of the path, size and modification time of every input file."""
     parts = []
     for path in paths:
         fs, p = _hadoop_fs(spark, path)
-        if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            status = fs.getFileStatus(p)
-            parts.append(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}")
-        else:
+        if not fs.exists(p):
             parts.append(f"{path}|missing")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 
 
 def is_published(spark: SparkSession, version_dir: str) -> bool:
@@ -99,7 +122,7 @@ def is_published(spark: SparkSession, version_dir: str) -> bool:
 
 def publish(spark: SparkSession, version_dir: str, manifest: dict) -> None:
     """Make a fully written version visible by writing its marker last."""
-    write_text(spark, f"{version_dir}/{MARKER}", json.dumps(manifest, sort_keys=True))
+    write_marker(spark, f"{version_dir}/{MARKER}", json.dumps(manifest, sort_keys=True))
 
 
 def read_manifest(spark: SparkSession, version_dir: str) -> dict:
@@ -108,3 +131,11 @@ def read_manifest(spark: SparkSession, version_dir: str) -> dict:
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def write_once(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:
+    """Let ``build`` write into a folder unless it is published already; a reader never sees it change."""
+    if not is_published(spark, folder):
+        build(folder)
+        publish(spark, folder, {})
+    return folder

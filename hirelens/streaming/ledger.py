@@ -34,7 +34,7 @@ class Ledger:
         return store.exists(self.spark, self._commit_path(batch_id))
 
     def commit(self, batch_id: int, info: dict) -> None:
-        store.write_text(self.spark, self._commit_path(batch_id), json.dumps(info, sort_keys=True))
+        store.write_marker(self.spark, self._commit_path(batch_id), json.dumps(info, sort_keys=True))
 
     def last_info(self) -> dict | None:
         ids = self.committed()

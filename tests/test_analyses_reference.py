@@ -125,14 +125,14 @@ def test_salary_work_mix_coverage_and_share(spark, sf001):
         assert c.countries_covered == (len(set(s.countries) & all_countries) if s.countries else len(all_countries))
         assert c.skills_tracked == (len(set(s.skills) & all_skills) if s.skills else len(all_skills))
         shown = set(s.skills) if s.skills else all_skills
-        counts = {}
+        counts = dict.fromkeys(shown & {sk for j in facts.values() for sk in j.skills}, 0)
         for j in js:
             for sk in j.skills:
                 if sk in shown:
-                    counts[sk] = counts.get(sk, 0) + 1
+                    counts[sk] += 1
         nb = len(base.get(s.slicer_id, []))
         for sk, k in counts.items():
             r = share[(s.slicer_id, sk)]
-            assert r.skill_postings == k and abs(r.share - k / nb) < 1e-12
+            assert r.skill_postings == k and (r.share is None if nb == 0 else abs(r.share - k / nb) < 1e-12)
             n_share += 1
     assert n_share == len(share)
