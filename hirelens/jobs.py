@@ -18,10 +18,13 @@ from hirelens.plans import (
     clean,
     crawl,
     dashboard,
+    executive,
     exports,
     extract,
+    history,
     measures,
     monitoring,
+    pay_models,
     views,
 )
 from hirelens.plans import warehouse as wh_plan
@@ -484,3 +487,49 @@ def repost_rate_by_company(spark, tables_dir):
 
 def posting_lifetime(spark, tables_dir):
     return calendar.posting_lifetime(_wh(spark, tables_dir))
+
+
+def posting_history(spark, tables_dir):
+    return history.posting_history(tables.raw_postings(spark, tables_dir), tables.fx_rates(spark, tables_dir))
+
+
+def salary_by_country_level(spark, tables_dir):
+    return executive.salary_by_country_level(_wh(spark, tables_dir))
+
+
+def adjusted_skill_premium(spark, tables_dir):
+    return pay_models.adjusted_skill_premium(_wh(spark, tables_dir))
+
+
+def salary_estimates(spark, tables_dir):
+    return pay_models.salary_estimates(_wh(spark, tables_dir))
+
+
+def emerging_words(spark, tables_dir):
+    return executive.emerging_words(_wh(spark, tables_dir), tables.skill_terms(spark, tables_dir))
+
+
+def deduplicated_jobs(spark, tables_dir):
+    """The job list without reposts; also writes the removed postings and the salaries to review."""
+    wh = _wh(spark, tables_dir)
+
+    def write(folder: str) -> None:
+        listed, removed = executive.deduplicated_jobs(wh)
+        store.write_parquet(listed, f"{folder}/jobs")
+        store.write_parquet(removed, f"{folder}/removed")
+        store.write_parquet(analyses.salary_outliers(wh), f"{folder}/salary_review")
+
+    out = output_dir(spark, tables_dir, "deduplicated_jobs", ["raw_postings", "fx_rates"])
+    return spark.read.parquet(f"{store.write_once(spark, out, write)}/jobs")
+
+
+def executive_dashboard(spark, tables_dir):
+    """Key figures for every choice of filters; also writes postings per skill and month for each."""
+    wh = _wh(spark, tables_dir)
+
+    def write(folder: str) -> None:
+        for name, df in zip(("figures", "skills", "months"), executive.executive_dashboard(wh), strict=True):
+            store.write_parquet(df, f"{folder}/{name}")
+
+    out = output_dir(spark, tables_dir, "executive_dashboard", ["raw_postings", "fx_rates"])
+    return spark.read.parquet(f"{store.write_once(spark, out, write)}/figures")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import text
 from hirelens.operators.ordering import dense_ids
 from hirelens.plans import clean as clean_plan
-from hirelens.sources import store, tables
+from hirelens.sources import files, store, tables
 
 JOB_COLUMNS = [
     "job_id",
@@ -241,23 +241,26 @@ def read_version(spark: SparkSession, version_dir: str) -> Warehouse:
     return Warehouse(**{name: spark.read.parquet(f"{version_dir}/{name}") for name in (*STORED, "clean")})
 
 
-def open_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> Warehouse:
-    """The published warehouse of the raw batches in ``tables_dir``, loading it if needed.
-
-    The version folder is named by a fingerprint of the inputs, so loading the same
-    input again reuses the published tables and changes nothing.
-    """
-    inputs = [tables.table_path(tables_dir, "raw_postings"), tables.table_path(tables_dir, "fx_rates")]
-    fingerprint = store.input_fingerprint(spark, inputs)
+def _published(spark: SparkSession, inputs: list[str], read_raw, fx_rates: DataFrame, root: str | None) -> Warehouse:
+    """The warehouse of some inputs; its folder is named by their fingerprint, so each is loaded once."""
     base = root or os.path.join(store.work_root(spark), "warehouse")
-    version_dir = f"{base}/{fingerprint}"
+    version_dir = f"{base}/{store.input_fingerprint(spark, inputs)}"
     if not store.is_published(spark, version_dir):
-        raw = tables.raw_postings(spark, tables_dir)
-        records = clean_plan.clean_records(raw, tables.fx_rates(spark, tables_dir))
-        load_version(spark, records, version_dir, {"inputs": inputs})
+        load_version(spark, clean_plan.clean_records(read_raw(), fx_rates), version_dir, {"inputs": inputs})
     return read_version(spark, version_dir)
 
 
+def open_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> Warehouse:
+    """The published warehouse of the raw batches in ``tables_dir``, loading it if needed."""
+    inputs = [tables.table_path(tables_dir, "raw_postings"), tables.table_path(tables_dir, "fx_rates")]
+    return _published(spark, inputs, lambda: tables.raw_postings(spark, tables_dir), tables.fx_rates(spark, tables_dir), root)
+
+
+def load_json_batches(spark: SparkSession, batches_dir: str, fx_rates: DataFrame, root: str | None = None) -> Warehouse:
+    """The published warehouse of a folder of scrape files ``jobs_*.json``, loading it if needed."""
+    return _published(spark, [batches_dir], lambda: files.read_raw_json_arrays(spark, batches_dir), fx_rates, root)
+
+
 def load_rejects(wh: Warehouse) -> DataFrame:
     return wh.rejects.select("job_url", "batch", "position", "reason")
 

@@ -54,9 +54,9 @@ CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreT
 def read_raw_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Raw records from JSON-array batch files, with batch (file stem) and position.
 
-    Each file is parsed on its own task; a file is one scrape batch.
+    Only files named ``jobs_*.json`` are batches; each is parsed on its own task.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.option("wholetext", True).option("pathGlobFilter", "jobs_*.json").text(path).select(
         F.col("value"), F.col("_metadata.file_name").alias("_file")
     )
     parsed = files.select(
