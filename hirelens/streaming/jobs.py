@@ -83,6 +83,7 @@ def stream_monthly_trend(spark: SparkSession, landing_dir: str, state_dir: str)
         counts = prev.unionByName(delta).groupBy("posting_month").agg(F.sum("postings").cast("long").alias("postings"))
         counts.write.mode("overwrite").parquet(ledger.part("counts", batch_id))
         ledger.commit(batch_id, {"counts": batch_id})
+        ledger.merge_segment(batch_id, {"urls": URL_STATE})
 
     _run(read_batches(spark, landing_dir), handle, f"{state_dir}/checkpoint")
     info = ledger.last_info()
@@ -194,6 +195,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, fx_rates: DataFrame, ledge
         .first()
     )
     ledger.commit(batch_id, {"next": {k: nxt[k] + added[k] for k in ("job", "company", "skill", "location")}})
+    ledger.merge_segment(batch_id, TABLE_SCHEMAS)
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, fx_rates: DataFrame, state_dir: str) -> DataFrame:

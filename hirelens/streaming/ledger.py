@@ -4,7 +4,8 @@ Each micro-batch writes its output under folders named by its batch id and then
 commit file ``commits/<batch id>``. A batch id that is already committed (a replay
 after a failure) is skipped; an uncommitted attempt is simply overwritten by the
 retry. Readers only look at committed batch ids, so every published state is
-complete.
+complete. Once all batch ids of a segment are committed, their parts are copied into one
+folder for each table, so readers open far fewer folders than there were micro-batches.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import SparkSession
 from hirelens.sources import store
 
 
+SEGMENT = 32
+
+
 class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -24,12 +28,15 @@ class Ledger:
     def _commit_path(self, batch_id: int) -> str:
         return f"{self.root}/commits/{batch_id:012d}"
 
-    def committed(self) -> list[int]:
-        fs, p = store._hadoop_fs(self.spark, f"{self.root}/commits")
+    def _numbers(self, folder: str) -> list[int]:
+        fs, p = store._hadoop_fs(self.spark, f"{self.root}/{folder}")
         if not fs.exists(p):
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
 
+    def committed(self) -> list[int]:
+        return self._numbers("commits")
+
     def is_committed(self, batch_id: int) -> bool:
         return store.exists(self.spark, self._commit_path(batch_id))
 
@@ -45,9 +52,25 @@ class Ledger:
     def part(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch_id={batch_id:012d}"
 
+    def _segment(self, table: str, number: int) -> str:
+        return f"{self.root}/{table}/segment={number:012d}"
+
+    def merge_segment(self, batch_id: int, schemas: dict) -> None:
+        """After the last commit of a segment, copy its parts of each table together."""
+        number, place = divmod(batch_id, SEGMENT)
+        if place != SEGMENT - 1 or store.exists(self.spark, f"{self.root}/segments/{number:012d}"):
+            return
+        ids = [i for i in self.committed() if i // SEGMENT == number]
+        for table, schema in schemas.items():
+            parts = self.spark.read.schema(schema).parquet(*[self.part(table, i) for i in ids])
+            parts.write.mode("overwrite").parquet(self._segment(table, number))
+        store.write_marker(self.spark, f"{self.root}/segments/{number:012d}", str(ids))
+
     def read(self, table: str, schema):
         """Rows of ``table`` from committed batch ids only."""
-        ids = self.committed()
-        if not ids:
+        merged = self._numbers("segments")
+        single = [i for i in self.committed() if i // SEGMENT not in merged]
+        paths = [self._segment(table, n) for n in merged] + [self.part(table, i) for i in single]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.part(table, i) for i in ids])
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -137,3 +137,19 @@ def test_markers_are_complete_and_stay(spark):
     store.write_marker(spark, f"{folder}/m", "first")
     store.write_marker(spark, f"{folder}/m", "second")
     assert store.read_text(spark, f"{folder}/m") == "first" and [f for f in os.listdir(folder) if f[0] != "."] == ["m"]
+
+
+def test_ledger_reads_each_committed_row_once(spark, monkeypatch):
+    from hirelens.streaming import ledger as module
+
+    monkeypatch.setattr(module, "SEGMENT", 3)
+    ledger = module.Ledger(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert ledger.read("t", "n long").count() == 0
+    for batch in range(8):
+        spark.createDataFrame([(batch,)], "n long").write.parquet(ledger.part("t", batch))
+        if batch < 7:  # the last attempt is not committed
+            ledger.commit(batch, {})
+            ledger.merge_segment(batch, {"t": "n long"})
+        rows = ledger.read("t", "n long")
+        assert sorted(r.n for r in rows.collect()) == list(range(min(batch, 6) + 1))
+    assert sorted({f.split("/")[-2] for f in rows.inputFiles()}) == ["batch_id=000000000006", "segment=000000000000", "segment=000000000001"]
