@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(T.*)?$"
 # A timestamp must at least carry a date and an hour:minute time.
 _ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+_NO_OFFSET = r"^.{10}[T ][0-9:.,]+$"
 
 
 def parse_iso_date(c: Column) -> Column:
@@ -21,8 +22,9 @@ def parse_iso_date(c: Column) -> Column:
 
 
 def parse_timestamp(c: Column) -> Column:
-    """An ISO 8601 timestamp with offset as an instant; anything else is null."""
-    return F.when(c.rlike(_ISO_TS), c.try_cast("timestamp"))
+    """An ISO 8601 timestamp as an instant, in UTC where it names no offset; anything else is null."""
+    instant = F.when(c.rlike(_NO_OFFSET), F.concat(c, F.lit("Z"))).otherwise(c)
+    return F.when(c.rlike(_ISO_TS), instant.try_cast("timestamp"))
 
 
 def year_month(d: Column) -> Column:

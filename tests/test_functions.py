@@ -39,6 +39,14 @@ def test_parse_iso_date_keeps_written_day(spark):
 def test_parse_timestamp(spark):
     assert one(spark, dates.parse_timestamp, "not-a-timestamp") is None
     assert one(spark, dates.parse_timestamp, "2026-04-14T06:30:03.673597+00:00") is not None
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:  # what an instant is does not depend on the session's zone
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        seconds = lambda c: F.unix_timestamp(dates.parse_timestamp(c))
+        same = {one(spark, seconds, t) for t in ("2026-04-14T06:30:03", "2026-04-14 06:30:03.000", "2026-04-14T06:30:03Z", "2026-04-14T08:30:03+02:00")}
+        assert same == {1776148203}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_parse_amount(spark):
