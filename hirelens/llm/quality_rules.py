@@ -32,6 +32,7 @@ CUTOFFS = {
 LEVELS = len(CUTOFFS["symbols_per_word"])
 MIN_WORDS = 50
 ALL = "*"
+BROADCAST_STRATA = 100_000
 
 
 def _ratios(m: Column) -> dict[str, Column]:
@@ -88,12 +89,13 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 def safe_levels(labelled: DataFrame, max_false_rejection: float, risk: float) -> DataFrame:
     """(stratum, level): the level in force for each stratum and for ``*``, 0 where none is safe.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and ``failed_level``. It is reduced
-    to counts by stratum before anything else.
+    ``labelled`` has ``stratum``, ``good`` (boolean) and ``failed_level``, null for
+    documents that the base rules reject and that no level is judged by. It is reduced to
+    counts by stratum before anything else.
     """
     levels = range(1, LEVELS + 1)
     counts = labelled.groupBy("stratum").agg(
-        F.count_if("good").alias("n_good"),
+        F.count_if(F.col("good") & F.col("failed_level").isNotNull()).alias("n_good"),
         *[F.count_if(F.col("good") & (F.col("failed_level") <= j)).alias(f"lost_{j}") for j in levels],
         *[F.count_if(~F.col("good") & (F.col("failed_level") <= j)).alias(f"caught_{j}") for j in levels],
     )
@@ -120,15 +122,19 @@ def with_verdict(
     """Add ``_kept`` to rows that carry ``_m``, the text's measures."""
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
     marked = documents.select(
-        F.col(id_col).alias("_id"), stratum.alias("stratum"), base_failed(F.col("_m")).alias("base"), failed_level(F.col("_m")).alias("failed_level")
-    ).filter("not base")
+        F.col(id_col).alias("_id"), stratum.alias("stratum"), F.when(~base_failed(F.col("_m")), failed_level(F.col("_m"))).alias("failed_level")
+    )
     known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg((F.min("quality") == 1).alias("good"))
     levels = safe_levels(marked.join(known, "_id"), max_false_rejection, risk).checkpoint()
     pooled = levels.filter(F.col("stratum") == ALL).first()["level"]
-    strata = levels.filter(F.col("stratum") != ALL).select(F.col("stratum").alias("_stratum"), F.col("level").alias("_level"))
-    own = F.when(F.col("_level") > 0, F.col("_level")).otherwise(F.lit(pooled))
+    strata = levels.filter(f"stratum != '{ALL}' and level > 0").select(F.col("stratum").alias("_stratum"), F.col("level").alias("_level"))
+    if strata.count() <= BROADCAST_STRATA:
+        strata = F.broadcast(strata)
     joined = documents.withColumn("_stratum", stratum).join(strata, "_stratum", "left")
-    return joined.withColumn("_kept", ~base_failed(F.col("_m")) & (failed_level(F.col("_m")) > own)).drop("_stratum", "_level")
+    # One comparison of both sides: were the base rules a condition of their own, Spark
+    # would test them before the join as well, and so measure every text once more.
+    passed = F.when(base_failed(F.col("_m")), F.lit(0)).otherwise(failed_level(F.col("_m")))
+    return joined.withColumn("_kept", passed > F.coalesce("_level", F.lit(pooled))).drop("_stratum", "_level")
 
 
 def judge_documents(
