@@ -97,8 +97,8 @@ def _cutoff(held: DataFrame, max_false_block: float) -> float:
 
     Without both kinds among the held-out examples nothing can be calibrated, and nothing is blocked.
     """
-    tail = lambda verdict, share: F.percentile_approx(F.when(F.col("known") == verdict, F.col("score")), share, 10_000)
-    accepted, rejected = held.agg(tail("allow", max_false_block), tail("block", 1 - max_false_block)).first()
+    tail = lambda kind, share: F.percentile_approx(F.when(F.col("known") == kind, F.col("score")), share, 10_000)
+    accepted, rejected = held.agg(tail(1, max_false_block), tail(0, 1 - max_false_block)).first()
     if accepted is None or rejected is None:
         return -math.inf
     return min(accepted, (accepted + rejected) / 2)
@@ -118,14 +118,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_false_block: float =
     host, path = url_parts(F.col("_url"))
     rows = rows.withColumn("host", host).withColumn("path", path)
     rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    urls = rows.filter(F.length("_url") > 0).groupBy("_url").agg(F.first("_rule.verdict").alias("known"))
+    urls = rows.filter(F.length("_url") > 0).groupBy("_url").agg(F.max((F.col("_rule.verdict") == "allow").cast("int")).alias("known"))
     urls = urls.select("_url", "known", _folded(F.col("_url")).alias("folded"), F.pmod(F.xxhash64("_url"), F.lit(5)).alias("fold"))
     grams = _grams(urls)
-    learns = lambda verdict: F.count_if((F.col("known") == verdict) & (F.col("fold") > 0))
-    counts = grams.groupBy("gram").agg(learns("allow").alias("good"), learns("block").alias("bad")).checkpoint()
+    learns = lambda kind: F.count_if((F.col("known") == kind) & (F.col("fold") > 0))
+    counts = grams.groupBy("gram").agg(learns(1).alias("good"), learns(0).alias("bad")).checkpoint()
     ratio = (F.log("p_good") - F.log("p_bad")).alias("ratio")
     model = probabilities(counts, counts.select("gram")).select("gram", ratio).checkpoint()
-    scored = grams.join(model, "gram").groupBy("_url").agg(F.avg("ratio").alias("score"), F.first("known").alias("known"), F.first("fold").alias("fold")).checkpoint()
+    scored = grams.join(model, "gram").groupBy("_url", "known", "fold").agg(F.avg("ratio").alias("score")).checkpoint()
 
     cutoff = _cutoff(scored.filter("fold = 0"), max_false_block)
     judged = F.when(F.col("score") < cutoff, "block").otherwise("allow")
