@@ -5,10 +5,11 @@ any of its ratios exceeds that level's cutoff. For each stratum the levels are t
 in order on documents labelled good: a level counts as safe while the exact binomial
 probability of seeing so few false rejections, were the true rate ``max_false_rejection``,
 stays within the stratum's share of ``risk``. Testing in a fixed order and stopping at
-the first unsafe level needs no further correction inside a stratum; the strata, and the
-pooled corpus that serves strata with too few labels, share ``risk`` equally. So with
-probability 1 - risk no stratum loses more than ``max_false_rejection`` of its good
-documents. Among safe levels, the laxest that rejects the most labelled bad documents wins.
+the first unsafe level needs no further correction inside a stratum; the strata with
+labels share ``risk`` equally. So with probability 1 - risk the levels cost no stratum more
+than ``max_false_rejection`` of its good documents. Among safe levels, the laxest that
+rejects the most labelled bad documents wins. Where no level is shown to be safe, because
+good documents fail even the laxest or labels are too few, only the base rules reject.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ CUTOFFS = {
 }
 LEVELS = len(CUTOFFS["symbols_per_word"])
 MIN_WORDS = 50
-ALL = "*"
 BROADCAST_STRATA = 100_000
 
 
@@ -87,7 +87,7 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 
 
 def safe_levels(labelled: DataFrame, max_false_rejection: float, risk: float) -> DataFrame:
-    """(stratum, level): the level in force for each stratum and for ``*``, 0 where none is safe.
+    """(stratum, level): the level in force for each stratum with labels, 0 where none is safe.
 
     ``labelled`` has ``stratum``, ``good`` (boolean) and ``failed_level``, null for
     documents that the base rules reject and that no level is judged by. It is reduced to
@@ -99,10 +99,8 @@ def safe_levels(labelled: DataFrame, max_false_rejection: float, risk: float) ->
         *[F.count_if(F.col("good") & (F.col("failed_level") <= j)).alias(f"lost_{j}") for j in levels],
         *[F.count_if(~F.col("good") & (F.col("failed_level") <= j)).alias(f"caught_{j}") for j in levels],
     )
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns if c != "stratum"]
-    counts = counts.unionByName(counts.agg(*sums).withColumn("stratum", F.lit(ALL)))
     counts = counts.checkpoint()
-    share = risk / counts.count()
+    share = risk / max(1, counts.count())
     tests = counts.select(
         "stratum",
         "n_good",
@@ -126,15 +124,14 @@ def with_verdict(
     )
     known = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").alias("_id")).agg((F.min("quality") == 1).alias("good"))
     levels = safe_levels(marked.join(known, "_id"), max_false_rejection, risk).checkpoint()
-    pooled = levels.filter(F.col("stratum") == ALL).first()["level"]
-    strata = levels.filter(f"stratum != '{ALL}' and level > 0").select(F.col("stratum").alias("_stratum"), F.col("level").alias("_level"))
+    strata = levels.select(F.col("stratum").alias("_stratum"), F.col("level").alias("_level"))
     if strata.count() <= BROADCAST_STRATA:
         strata = F.broadcast(strata)
     joined = documents.withColumn("_stratum", stratum).join(strata, "_stratum", "left")
     # One comparison of both sides: were the base rules a condition of their own, Spark
     # would test them before the join as well, and so measure every text once more.
     passed = F.when(base_failed(F.col("_m")), F.lit(0)).otherwise(failed_level(F.col("_m")))
-    return joined.withColumn("_kept", passed > F.coalesce("_level", F.lit(pooled))).drop("_stratum", "_level")
+    return joined.withColumn("_kept", passed > F.coalesce("_level", F.lit(0))).drop("_stratum", "_level")
 
 
 def judge_documents(
