@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.plans import (
     analyses,
@@ -25,6 +26,7 @@ from hirelens.plans import (
     measures,
     monitoring,
     pay_models,
+    refresh,
     views,
 )
 from hirelens.plans import warehouse as wh_plan
@@ -453,6 +455,23 @@ def extract_postings(spark, tables_dir):
     return spark.read.parquet(f"{store.write_once(spark, out, write)}/records")
 
 
+def refresh_from_pages(spark, tables_dir):
+    """The jobs after unseen pages are loaded on top of the scraped batches; publishes tables and seen set together."""
+    out = output_dir(spark, tables_dir, "refreshed", ["job_pages", "seen_links", "skill_terms", "raw_postings", "fx_rates"])
+    if not store.is_published(spark, out):
+        refresh.refresh_from_pages(
+            spark,
+            _wh(spark, tables_dir),
+            _statuses(spark, tables_dir),
+            tables.seen_links(spark, tables_dir),
+            extract.default_vocabulary(tables.skill_terms(spark, tables_dir)),
+            tables.fx_rates(spark, tables_dir),
+            tables.raw_postings(spark, tables_dir).agg(F.max("batch")).first()[0],
+            out,
+        )
+    return refresh.counted_jobs(wh_plan.read_version(spark, out))
+
+
 # --- exports ------------------------------------------------------------------------
 
 
