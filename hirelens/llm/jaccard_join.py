@@ -4,8 +4,9 @@ Equal texts are merged first. The remaining texts are placed in a forest of buck
 every node they split on a few sampled coordinates of their MinHash signature, that is on
 sampled shingles that similar texts share. A bucket that is small, or whose members
 agree so often that splitting would only copy it, is compared by brute force on exact
-shingle sets; other buckets split again. Independent trees are grown until a pair at
-the threshold is found with the target probability.
+shingle sets; other buckets split again. Every tree has coordinates of its own at every
+depth, so trees lose a pair independently; as many are grown as find a pair at the
+threshold with the target probability even if all its buckets split to the last depth.
 
 Large buckets are compared in blocks, so no task holds more than two blocks, and tasks
 return link counts and one edge per member instead of pairs. A pair that meets in several
@@ -31,55 +32,81 @@ BRANCHES = 3
 MAX_DEPTH = 4
 BUCKET_ROWS = 512
 BUCKET_SHINGLES = 1 << 21
+SPLIT_BITS = 63 // BRANCHES  # of each coordinate in a split's packed value
 DENSE = 0.5  # mean similarity from which a large bucket is compared instead of split
 
 
-def _signatures(documents: DataFrame, width: int) -> DataFrame:
-    """(id, text_key, n, s0 ...): shingle count and MinHash signature of each text."""
+def _trees(threshold: float, recall: float) -> int:
+    """How many trees find a pair at the threshold with probability ``recall``.
+
+    A tree keeps the pair together if its root coordinate agrees and, at every depth, at
+    least one of the coordinates that buckets split on.
+    """
+    kept = threshold * (1 - (1 - threshold) ** BRANCHES) ** MAX_DEPTH
+    return math.ceil(math.log(1 - recall) / math.log(1 - kept))
+
+
+def _signature_columns(trees: int) -> dict[str, str]:
+    """Name and type: ``s<tree>`` for the roots, ``p<tree>_<depth>`` for the packed coordinates of a split."""
+    splits = {f"p{t}_{d}": "long" for t in range(trees) for d in range(MAX_DEPTH)}
+    return {f"s{t}": "int" for t in range(trees)} | splits
+
+
+def _signatures(documents: DataFrame, trees: int) -> DataFrame:
+    """(id, text_key, n, s0 ..., p0_0 ...): shingle count and MinHash signature of each text."""
+    names = _signature_columns(trees)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced(batches, "text"):
             values, starts = shingles(batch.column("text"))
             sizes = np.diff(starts)
             filled = np.flatnonzero(sizes)
-            columns = []
-            for k in range(width):
-                least = np.zeros(len(sizes), np.int32)
+
+            def least(k: int) -> np.ndarray:
+                found = np.zeros(len(sizes), np.int32)
                 if len(filled):
                     ranks = (mixed(values, k + 1) >> np.uint64(33)).astype(np.int32)
-                    least[filled] = np.minimum.reduceat(ranks, starts[filled])
-                columns.append(pa.array(least))
+                    found[filled] = np.minimum.reduceat(ranks, starts[filled])
+                return found
+
+            columns = [pa.array(least(k)) for k in range(trees)]
+            for first in range(trees, trees + trees * MAX_DEPTH * BRANCHES, BRANCHES):
+                packed = np.zeros(len(sizes), np.int64)
+                for k in range(first, first + BRANCHES):  # least ranks differ in their low bits
+                    packed = packed << SPLIT_BITS | least(k) & ((1 << SPLIT_BITS) - 1)
+                columns.append(pa.array(packed))
             head = [batch.column("id"), batch.column("text_key"), pa.array(sizes)]
-            yield pa.RecordBatch.from_arrays([*head, *columns], ["id", "text_key", "n", *[f"s{k}" for k in range(width)]])
+            yield pa.RecordBatch.from_arrays([*head, *columns], ["id", "text_key", "n", *names])
 
     kind = documents.schema["id"].dataType.simpleString()
-    columns = ", ".join(f"s{k} int" for k in range(width))
+    columns = ", ".join(f"{name} {of}" for name, of in names.items())
     keyed = documents.withColumn("text_key", F.unhex(F.md5("text")))
     return keyed.mapInArrow(sign, f"id {kind}, text_key binary, n long, {columns}")
 
 
 def _leaf_buckets(texts: DataFrame, trees: int) -> DataFrame:
     """(rep, node, blocks): the buckets to compare, and into how many blocks each is cut."""
-    coordinate = lambda node, k: F.xxhash64(node, F.lit(k), F.col(f"s{k}"))
-    roots = F.explode(F.array(*[coordinate(F.lit(0), k) for k in range(trees)]))
-    frontier = texts.select("rep", "n", roots.alias("node"))
+    roots = F.posexplode(F.array(*[F.xxhash64(F.lit(t), F.col(f"s{t}")) for t in range(trees)]))
+    frontier = texts.select("rep", "n", roots.alias("tree", "node"))
     leaves = None
     for depth in range(MAX_DEPTH + 1):
         sizes = frontier.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total")).filter("members > 1")
         blocks = F.ceil(F.greatest(F.col("members") / BUCKET_ROWS, F.col("total") / BUCKET_SHINGLES)).cast("int")
-        shared = frontier.join(sizes, "node").withColumn("blocks", blocks).select("rep", "n", "node", "members", "blocks").checkpoint()
+        shared = frontier.join(sizes, "node").withColumn("blocks", blocks).select("rep", "n", "tree", "node", "members", "blocks").checkpoint()
         large = shared.filter("blocks > 1")
         if depth == MAX_DEPTH or large.isEmpty():
             done, frontier = shared, None
         else:
-            used = trees + depth * BRANCHES
-            split = F.explode(F.array(*[coordinate(F.col("node"), k) for k in range(used, used + BRANCHES)]))
-            children = large.join(texts.drop("n"), "rep").select("rep", "n", "node", "members", split.alias("child"))
+            packed = F.array(*[f"p{t}_{depth}" for t in range(trees)])[F.col("tree")]
+            part = lambda b: F.shiftright("packed", b * SPLIT_BITS).bitwiseAND(F.lit((1 << SPLIT_BITS) - 1))
+            split = F.explode(F.array(*[F.xxhash64("node", F.lit(b), part(b)) for b in range(BRANCHES)]))
+            children = large.join(texts.drop("n"), "rep").withColumn("packed", packed)
+            children = children.select("rep", "n", "tree", "node", "members", split.alias("child"))
             together = children.groupBy("node", "members", "child").count()
             alike = F.sum(F.col("count") * F.col("count")) / (BRANCHES * F.first("members") * F.first("members"))
             sparse = together.groupBy("node").agg(alike.alias("alike")).filter(F.col("alike") < DENSE).select("node").checkpoint()
             done = shared.join(sparse, "node", "left_anti")
-            frontier = children.join(sparse, "node", "left_semi").select("rep", "n", F.col("child").alias("node"))
+            frontier = children.join(sparse, "node", "left_semi").select("rep", "n", "tree", F.col("child").alias("node"))
         done = done.select("rep", "node", "blocks")
         leaves = done if leaves is None else leaves.unionByName(done)
         if frontier is None:
@@ -207,11 +234,10 @@ def near_duplicates(
     null class unless a copy has an id. Other columns are ignored.
     """
     work_root(documents.sparkSession)
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - threshold))
-    width = trees + MAX_DEPTH * BRANCHES
+    trees = _trees(threshold, recall)
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    signed = _signatures(rows, width).checkpoint()
-    merged = [F.min(c).alias(c) for c in ("n", *[f"s{k}" for k in range(width)])]
+    signed = _signatures(rows, trees).checkpoint()
+    merged = [F.min(c).alias(c) for c in ("n", *_signature_columns(trees))]
     texts = signed.groupBy("text_key").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), *merged).checkpoint()
 
     leaves = _leaf_buckets(texts.filter("n > 0 and rep is not null"), trees)

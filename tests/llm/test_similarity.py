@@ -54,6 +54,21 @@ def test_join_matches_brute_force(spark, monkeypatch, bucket_rows):
     assert got == brute_force(rows)
 
 
+def test_default_recall_where_common_passages_fill_large_buckets(spark, monkeypatch):
+    """Pairs just above the threshold whose other shingles are shared with hundreds of texts."""
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 64)
+    draw, rows, count = random.Random(4), [], 4000
+    passages = [prose(9000 + i, 40) for i in range(40)]
+    for i in range(count):
+        words = " ".join(draw.sample(passages, 6)).split()
+        changed = words[:-25] + [f"new{i}x{k}" for k in range(25)]
+        rows += [(2 * i, " ".join(words), "en"), (2 * i + 1, " ".join(changed), "en")]
+    a, b = word_runs(rows[0][1]), word_runs(rows[1][1])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.82
+    classes = {r["doc_id"]: r["class_id"] for r in jaccard_join.near_duplicates(table(spark, rows)).collect()}
+    assert sum(classes[2 * i] == classes[2 * i + 1] for i in range(count)) >= 0.999 * count
+
+
 def test_join_of_odd_rows(spark):
     got = sorted(map(tuple, jaccard_join.near_duplicates(table(spark, ODD)).collect()), key=str)
     assert got == sorted([(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0), (5, 5, 1), (5, 5, 1), (6, 6, 0), (None, None, 0), (8, 8, 0)], key=str)
