@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import decontamination, jaccard_join, packing, personal_data, quality_ranking, quality_rules, sharding, tokens, url_filter
+from hirelens.llm import decontamination, jaccard_join, lexical_search, packing, personal_data, quality_ranking, quality_rules, sharding, tokens, url_filter, whitening
 from hirelens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -74,3 +74,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     return personal_data.personal_data(spark, _read(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(spark, _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the 16 leading components of their covariance, with variance one."""
+    whitened = whitening.whiten(whitening.on_grid(_read(spark, tables_dir, "embeddings")))
+    return whitened.withColumnRenamed("id", "vec_id")
