@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.llm import decontamination, jaccard_join, lexical_search, packing, personal_data, quality_ranking, quality_rules, sharding, tokens, url_filter, whitening
+from hirelens.llm import decontamination, jaccard_join, lexical_search, packing, personal_data, quality_ranking, quality_rules, repeated_text, sharding, tokens, url_filter, whitening
 from hirelens.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +86,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding on the 16 leading components of their covariance, with variance one."""
     whitened = whitening.whiten(whitening.on_grid(_read(spark, tables_dir, "embeddings")))
     return whitened.withColumnRenamed("id", "vec_id")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur elsewhere too."""
+    left = repeated_text.remove_repeats(_read(spark, tables_dir, "documents"), keep_first=False)
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
