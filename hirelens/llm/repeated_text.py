@@ -26,6 +26,7 @@ from hirelens.sources.store import work_root
 
 ANCHOR = 128
 SLICE = 1 << 20
+SIFT_BITS = 27
 SORTED_RUNS = 512  # of one anchor; more are compared by hash
 _DRAW = np.random.default_rng(13)
 _BYTE = _DRAW.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,7 +73,7 @@ def marks(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def _marks(documents: DataFrame, length: int) -> DataFrame:
-    """(text_key, start, size, anchor, core, n, first): the runs of each distinct text, its copies and their least id."""
+    """(text_key, id, start, size, anchor, core): the runs of each document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced(batches, "body", 4 * SLICE):
@@ -87,8 +88,22 @@ def _marks(documents: DataFrame, length: int) -> DataFrame:
 
     kind = documents.schema["id"].dataType.simpleString()
     found = documents.filter(F.octet_length("body") >= length).select("id", "text_key", "body")
-    found = found.mapInArrow(find, f"text_key binary, id {kind}, start long, size long, anchor long, core long")
-    return found.groupBy("text_key", "start", "size", "anchor", "core").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    return found.mapInArrow(find, f"text_key binary, id {kind}, start long, size long, anchor long, core long")
+
+
+def _sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``column`` may occur in ``keys``, and rows whose column surely does not.
+
+    A bitmap of a fixed size decides, so that most rows without a partner skip a shuffle.
+    With very many keys it lets more rows through, but it never holds one back.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(1 << SIFT_BITS))
+    part, bit = F.shiftright(place, 15), F.pmod(place, F.lit(1 << 15))
+    bits = keys.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")).checkpoint()
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    marked = rows.withColumn("_part", part).join(F.broadcast(bits), "_part", "left").withColumn("_held", held)
+    return tuple(marked.filter(side).select(*rows.columns) for side in (F.col("_held"), ~F.col("_held")))
 
 
 def matched(runs: list[tuple[bytes, int]], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,13 +169,22 @@ def _counted_matches(runs: DataFrame, length: int, keep_first: bool) -> DataFram
 
 def _repeats(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """(text_key, spans, original): what to remove from each text; ``original`` is the least id of a text with copies."""
-    folder = f"{work_root(documents.sparkSession)}/repeats-{uuid.uuid4().hex}"
-    _marks(documents, length).write.parquet(folder)
-    found = documents.sparkSession.read.parquet(folder)
+    spark = documents.sparkSession
+    folder = f"{work_root(spark)}/repeats-{uuid.uuid4().hex}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    every = stored(_marks(documents, length), "every")
+    often = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    found = _sift(every, often, "anchor")[0].groupBy("text_key", "start", "size", "anchor", "core")
+    found = stored(found.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")), "found")
+
     least = F.min(F.struct("first", "text_key", "start", "size")).alias("least")
     cores = found.groupBy("anchor", "core").agg(F.sum("n").alias("n"), least)
     shared = cores.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.sum("n").alias("total")).filter("total > 1").drop("total")
-    known = cores.join(shared, "anchor").select("anchor", "core", "n", "runs", "least.*").checkpoint()
+    known = stored(cores.join(shared, "anchor").select("anchor", "core", "n", "runs", "least.*"), "known")
 
     again = known.filter("n > 1").select("anchor", "core", *[F.col(c).alias(f"_{c}") for c in ("text_key", "start")])
     whole = found.join(again, ["anchor", "core"])
@@ -169,16 +193,17 @@ def _repeats(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     spans = whole.select("text_key", "start", (F.col("start") + F.col("size") + length - 1).alias("end"))
 
     places = known.filter("runs > 1").groupBy("text_key", "first").agg(F.collect_list(F.struct("anchor", "runs", "start", "size")).alias("places"))
-    texts = documents.select(F.col("text_key").alias("_key"), "id", "body").filter(F.octet_length("body") >= length)
+    texts = _sift(documents.filter(F.octet_length("body") >= length), places, "text_key")[0].select(F.col("text_key").alias("_key"), "id", "body")
     at_first = (F.col("_key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("first"))
     data = F.substring("body", (F.col("start") + 1).cast("int"), (F.col("size") + length - 1).cast("int"))
     runs = texts.join(places, at_first).select("text_key", "first", "body", F.explode("places").alias("place"))
-    runs = runs.select("text_key", "first", "body", "place.*").withColumn("data", data).drop("body").checkpoint()
+    runs = stored(runs.select("text_key", "first", "body", "place.*").withColumn("data", data).drop("body"), "runs")
     spans = spans.unionByName(_sorted_matches(runs.filter(F.col("runs") <= SORTED_RUNS), length, keep_first))
     spans = spans.unionByName(_counted_matches(runs.filter(F.col("runs") > SORTED_RUNS), length, keep_first))
     spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    copied = found.filter("n > 1").groupBy("text_key").agg(F.struct(F.min("first").alias("id")).alias("original"))
-    return spans.join(copied, "text_key", "full") if keep_first else spans.withColumn("original", F.lit(None).cast(copied.schema["original"].dataType))
+    original = F.struct(F.min("first").alias("id")).alias("original")
+    copied = found.filter("n > 1").groupBy("text_key").agg(original)
+    return stored(spans.join(copied if keep_first else copied.limit(0), "text_key", "full"), "spans")
 
 
 def remove_repeats(
@@ -218,7 +243,9 @@ def remove_repeats(
             columns = [batch.column("id"), sizes, pa.array(removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(_repeats(rows, length, keep_first), "text_key", "left")
+    repeats = _repeats(rows, length, keep_first)
+    touched, untouched = _sift(rows, repeats, "text_key")
+    joined = touched.join(repeats, "text_key", "left").unionByName(untouched, allowMissingColumns=True)
     copy = F.col("original").isNotNull() & ~F.col("original.id").eqNullSafe(F.col("id"))
     kind = rows.schema["id"].dataType.simpleString()
     out = joined.select("id", "body", "spans", F.coalesce(copy, F.lit(False)).alias("copy"))
