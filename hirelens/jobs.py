@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.plans import (
     analyses,
+    bundles,
     calendar,
     clean,
     crawl,
@@ -26,7 +27,9 @@ from hirelens.plans import (
     measures,
     monitoring,
     pay_models,
+    positions,
     refresh,
+    search,
     views,
 )
 from hirelens.plans import warehouse as wh_plan
@@ -243,8 +246,6 @@ def company_postings(spark, tables_dir, company: str = "Quorvex Staffing Group")
 
 
 def search_postings(spark, tables_dir):
-    from hirelens.plans import search
-
     return search.search_postings(_wh(spark, tables_dir), tables.search_requests(spark, tables_dir))
 
 
@@ -552,3 +553,32 @@ def executive_dashboard(spark, tables_dir):
 
     out = output_dir(spark, tables_dir, "executive_dashboard", ["raw_postings", "fx_rates"])
     return spark.read.parquet(f"{store.write_once(spark, out, write)}/figures")
+
+
+def open_postings(spark, tables_dir):
+    return calendar.open_postings(_wh(spark, tables_dir))
+
+
+def search_outcomes(spark, tables_dir):
+    raw, requests = tables.raw_postings(spark, tables_dir), tables.search_requests(spark, tables_dir)
+    return positions.search_outcomes(_wh(spark, tables_dir), raw, requests)
+
+
+def pay_position(spark, tables_dir):
+    return positions.pay_position(_wh(spark, tables_dir))
+
+
+def board_changes(spark, tables_dir):
+    return crawl.board_changes(tables.job_pages(spark, tables_dir))
+
+
+def employers_by_period(spark, tables_dir):
+    """Employers in every span of months; writes one sketch per country and month and reads only these."""
+    wh = _wh(spark, tables_dir)
+    out = output_dir(spark, tables_dir, "employer_sketches", ["raw_postings", "fx_rates"])
+    store.write_once(spark, out, lambda folder: store.write_parquet(calendar.employer_sketches(wh), f"{folder}/months"))
+    return calendar.employers_by_period(spark.read.parquet(f"{out}/months"))
+
+
+def skill_bundles(spark, tables_dir):
+    return bundles.skill_bundles(_wh(spark, tables_dir))

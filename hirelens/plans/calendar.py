@@ -161,3 +161,65 @@ def posting_lifetime(wh: Warehouse) -> DataFrame:
         "min_days",
         "max_days",
     )
+
+
+def _by_country(wh: Warehouse, jobs: DataFrame) -> DataFrame:
+    """Each job once per distinct country it lists, and once with a null country for the whole board."""
+    listed = wh.job_locations.join(wh.locations.select("location_id", "country_name"), "location_id").drop("location_id")
+    return jobs.join(listed, "job_id").unionByName(jobs.withColumn("country_name", F.lit(None).cast("string")))
+
+
+def open_postings(wh: Warehouse) -> DataFrame:
+    """(day, country_name, open_postings, no_end_postings) on the calendar; a null country is the whole board.
+
+    A posting is open from its posting date to its last valid day; one without an end is
+    counted apart from its posting date on. Postings become a start and an end event, and
+    counts are running sums of these, so the work does not grow with how long they stay open.
+    """
+    jobs = wh.jobs.filter(F.col("posting_date").isNotNull()).select("job_id", "posting_date", "valid_through")
+    last = F.last_day(F.lit(jobs.agg(F.max("posting_date")).first()[0]).cast("date"))
+    ends, open_ended = F.col("valid_through") >= F.col("posting_date"), F.col("valid_through").isNull()
+    start = F.struct(F.col("posting_date").alias("day"), ends.cast("int").alias("opened"), F.lit(0).alias("no_end"))
+    no_end = F.struct(F.col("posting_date").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("no_end"))
+    end = F.struct(F.date_add("valid_through", 1).alias("day"), F.lit(-1).alias("opened"), F.lit(0).alias("no_end"))
+    events = F.when(open_ended, F.array(no_end)).when(ends, F.array(start, end)).otherwise(F.array().cast("array<struct<day:date,opened:int,no_end:int>>"))
+    changes = _by_country(wh, jobs).select("country_name", F.inline(events)).filter(F.col("day") <= last)
+    changes = changes.groupBy("country_name", "day").agg(F.sum("opened").alias("opened"), F.sum("no_end").alias("no_end"))
+
+    in_order = Window.partitionBy("country_name").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), last)
+    counts = changes.select(
+        "country_name",
+        F.sequence("day", until).alias("days"),
+        F.sum("opened").over(in_order).alias("open_postings"),
+        F.sum("no_end").over(in_order).alias("no_end_postings"),
+    )
+    shown = counts.filter((F.col("open_postings") > 0) | (F.col("no_end_postings") > 0))
+    return shown.select(F.explode("days").alias("day"), "country_name", "open_postings", "no_end_postings")
+
+
+SKETCH_LG_K = 14  # standard error 0.8 %, so one in many thousand answers is off by 5 %
+
+
+def employer_sketches(wh: Warehouse) -> DataFrame:
+    """(country_name, month, postings, companies): one mergeable sketch of the employers per country and posting month."""
+    jobs = wh.jobs.filter(F.col("posting_date").isNotNull()).select("job_id", "company_id", year_month(F.col("posting_date")).alias("month"))
+    sketch = F.hll_sketch_agg("company_id", SKETCH_LG_K)
+    return _by_country(wh, jobs).groupBy("country_name", "month").agg(F.count(F.lit(1)).alias("postings"), sketch.alias("companies"))
+
+
+def employers_by_period(sketches: DataFrame) -> DataFrame:
+    """Postings and approximate number of employers for every span of months, from :func:`employer_sketches` alone.
+
+    Each span extends the one before it by a month, so it takes one more merge.
+    """
+    so_far = Window.partitionBy("country_name").orderBy("month")
+    spans = sketches.withColumn("from", F.collect_list("month").over(so_far)).withColumn("from_month", F.explode("from"))
+    span = Window.partitionBy("country_name", "from_month").orderBy("month")
+    return spans.select(
+        "country_name",
+        "from_month",
+        F.col("month").alias("to_month"),
+        F.sum("postings").over(span).alias("postings"),
+        F.hll_sketch_estimate(F.hll_union_agg("companies").over(span)).cast("double").alias("approx_companies"),
+    )

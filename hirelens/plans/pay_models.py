@@ -72,11 +72,11 @@ def salary_estimates(wh: Warehouse) -> DataFrame:
     known = jobs.filter("salary is not null")
     sums = _sums(known, "fold")
     models = {fold: _amounts((r for r in sums if r["fold"] != fold), SHRINK) for fold in range(FOLDS)}
-    usual = [r["total"] / r["n"] for r in sums if r["a"] == r["b"] == BASE]
-    least = min(usual, default=0.0) / 10
+    usual = {r["fold"]: r["total"] / r["n"] for r in sums if r["a"] == r["b"] == BASE}
+    least = {fold: min((u for other, u in usual.items() if other != fold), default=0.0) / 10 for fold in range(FOLDS)}
     model = F.from_json(F.lit(json.dumps(models)), "map<string, map<string, double>>")[F.col("fold").cast("string")]
     parts = F.transform("features", lambda f: F.coalesce(F.try_element_at(model, f), F.lit(0.0)))
-    modelled = F.when(F.size(model) > 0, F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(least)))
+    modelled = F.when(F.size(model) > 0, F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.array(*map(F.lit, least.values()))[F.col("fold")]))
     n, total = known.agg(F.count("salary"), F.coalesce(F.sum("salary"), F.lit(0.0))).first()
     others = F.try_divide(F.lit(total) - F.coalesce("salary", F.lit(0.0)), F.lit(n) - F.col("salary").isNotNull().cast("int"))
     return jobs.select("job_id", "salary", F.coalesce(modelled, others).alias("estimate"))

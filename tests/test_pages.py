@@ -149,3 +149,26 @@ def test_every_form_of_anchor_href_is_read(spark):
     <a hrefs="/no">n</a><abbr href="/no">n</abbr><a name=q>n</a><a/href="/slash"><a href>n</a><a href="">e</a><!-- <a href="/no"> -->"""
     got = spark.createDataFrame([(html,)], "html string").select(crawl.hrefs(F.col("html")).alias("h")).first().h
     assert got == ['/single?a=1&b="2"', "/bare", "/double", "/slash", ""]
+
+
+def test_scripts_that_mention_comments_stay_whole(spark):
+    """A comment mark inside a script is text; one outside hides what it encloses."""
+    marked = dict(POSTING, description="a<!-- note -->b", title="A <!-- B")
+    rows = [
+        (1, f"{BASE}/companies/a/jobs/a-1", 200, ld(marked)),
+        (2, f"{BASE}/companies/a/jobs/a-2", 200, "<script>var a='<!--'</script>" + ld(POSTING) + "<!-- end -->"),
+        (3, f"{BASE}/companies/a/jobs/a-3", 200, "<!-- <script> -->" + ld(POSTING) + "<!-- </script> -->"),
+        (4, f"{BASE}/companies/a/jobs/a-4", 200, "<!-- " + ld(POSTING) + " -->"),
+    ]
+    stored = spark.createDataFrame(rows, "page_id long, url string, http_status int, html string").withColumn("fetched_at", F.current_timestamp())
+    st = extract.page_fetch_status(stored)
+    assert {r.page_id: r.status for r in st.collect()} == {1: "ok", 2: "ok", 3: "ok", 4: "no_posting"}
+    assert {r.page_id: r.job_title for r in extract.posting_core_fields(st).collect()}[1] == "A <!-- B"
+    assert {r.page_id: r.job_description for r in extract.description_text(st).collect()}[1] == "a b"
+
+
+def test_links_after_a_script_that_opens_a_comment(spark):
+    html = """<script>var a="<!--", b='<a href="/companies/x/jobs/no-1">'</script><a href="/companies/a/jobs/b-1">made up</a><!-- -->"""
+    search = spark.createDataFrame([(1, f"{BASE}/jobs/data-analyst", 200, html)], "page_id long, url string, http_status int, html string")
+    seen = spark.createDataFrame([], "link string")
+    assert [tuple(r) for r in crawl.crawl_frontier(search, seen).collect()] == [(f"{BASE}/companies/a/jobs/b-1", "posting")]
