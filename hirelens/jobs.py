@@ -28,6 +28,7 @@ from hirelens.plans import (
     monitoring,
     pay_models,
     positions,
+    ranked,
     refresh,
     search,
     views,
@@ -582,3 +583,10 @@ def employers_by_period(spark, tables_dir):
 
 def skill_bundles(spark, tables_dir):
     return bundles.skill_bundles(_wh(spark, tables_dir))
+
+
+def ranked_search(spark, tables_dir):
+    """The most relevant jobs for each search request; writes the word index once and searches only that."""
+    out = output_dir(spark, tables_dir, "word_index", ["raw_postings", "fx_rates"])
+    store.write_once(spark, out, lambda folder: ranked.write_index(_wh(spark, tables_dir), folder))
+    return ranked.ranked_search(spark, out, tables.search_requests(spark, tables_dir))

@@ -94,11 +94,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_files(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:

@@ -1,76 +1,48 @@
-"""Exactly-once bookkeeping for ``foreachBatch`` sinks.
+"""Which micro-batches a ``foreachBatch`` sink has finished, and the tables it writes.
 
-Each micro-batch writes its output under folders named by its batch id and then a
-commit file ``commits/<batch id>``. A batch id that is already committed (a replay
-after a failure) is skipped; an uncommitted attempt is simply overwritten by the
-retry. Readers only look at committed batch ids, so every published state is
-complete. Once all batch ids of a segment are committed, their parts are copied into one
-folder for each table, so readers open far fewer folders than there were micro-batches.
+Tables are plain Parquet, partitioned by ``batch_id``. A micro-batch writes its partitions
+and then a small progress file. Readers filter on the last finished id; a micro-batch that
+is run again overwrites its partitions if it was not finished, and is skipped if it was.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.sources import store
 
 
-SEGMENT = 32
-
-
 class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commit_path(self, batch_id: int) -> str:
-        return f"{self.root}/commits/{batch_id:012d}"
-
-    def _numbers(self, folder: str) -> list[int]:
-        fs, p = store._hadoop_fs(self.spark, f"{self.root}/{folder}")
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
-
-    def committed(self) -> list[int]:
-        return self._numbers("commits")
+    def _progress(self, batch_id: int) -> str:
+        return f"{self.root}/progress/{batch_id:012d}"
 
     def is_committed(self, batch_id: int) -> bool:
-        return store.exists(self.spark, self._commit_path(batch_id))
+        return store.exists(self.spark, self._progress(batch_id))
 
     def commit(self, batch_id: int, info: dict) -> None:
-        store.write_marker(self.spark, self._commit_path(batch_id), json.dumps(info, sort_keys=True))
-
-    def last_info(self) -> dict | None:
-        ids = self.committed()
-        if not ids:
-            return None
-        return json.loads(store.read_text(self.spark, self._commit_path(ids[-1])))
-
-    def part(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/batch_id={batch_id:012d}"
-
-    def _segment(self, table: str, number: int) -> str:
-        return f"{self.root}/{table}/segment={number:012d}"
-
-    def merge_segment(self, batch_id: int, schemas: dict) -> None:
-        """After the last commit of a segment, copy its parts of each table together."""
-        number, place = divmod(batch_id, SEGMENT)
-        if place != SEGMENT - 1 or store.exists(self.spark, f"{self.root}/segments/{number:012d}"):
-            return
-        ids = [i for i in self.committed() if i // SEGMENT == number]
-        for table, schema in schemas.items():
-            parts = self.spark.read.schema(schema).parquet(*[self.part(table, i) for i in ids])
-            parts.write.mode("overwrite").parquet(self._segment(table, number))
-        store.write_marker(self.spark, f"{self.root}/segments/{number:012d}", str(ids))
-
-    def read(self, table: str, schema):
-        """Rows of ``table`` from committed batch ids only."""
-        merged = self._numbers("segments")
-        single = [i for i in self.committed() if i // SEGMENT not in merged]
-        paths = [self._segment(table, n) for n in merged] + [self.part(table, i) for i in single]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        store.write_marker(self.spark, self._progress(batch_id), json.dumps(info, sort_keys=True))
+
+    def last(self) -> tuple[int, dict]:
+        """The last finished batch id and what was noted with it; (-1, {}) before the first."""
+        done = [n for n in store.list_files(self.spark, f"{self.root}/progress") if n.isdigit()]
+        return (int(done[-1]), json.loads(store.read_text(self.spark, f"{self.root}/progress/{done[-1]}"))) if done else (-1, {})
+
+    def write(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """Write a micro-batch's partition of a table and return it as written."""
+        path = f"{self.root}/{table}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        """The table's rows from finished micro-batches, with their ``batch_id``."""
+        path = f"{self.root}/{table}"
+        if not store.exists(self.spark, path):
+            return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
+        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(path).filter(F.col("batch_id") <= self.last()[0])
