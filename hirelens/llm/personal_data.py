@@ -3,9 +3,10 @@
 Email addresses, IPv4 addresses, card numbers and phone numbers in their usual forms are
 found by patterns with checks. A linear-chain conditional random field over word shapes,
 trained from a small table of labelled sentences, adds what has no fixed form, such as
-passwords, access keys and phone numbers without a country code. It reads the words
-around every digit, ``@``, ``=`` and long run of capitals, which all such data contain,
-and decodes all those stretches of a batch together (Viterbi in numpy).
+passwords, access keys and phone numbers without a country code. It reads the shape of
+every word of every text and decodes a whole batch together (Viterbi in numpy). Inside
+long runs of ordinary words the weights themselves prove that nothing is labelled; only
+the words around others need decoding, with the same result as decoding all of them.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.tokens import balanced
+from hirelens.llm.words import split_words
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 LABELS = ("O", *(f"{p}-{k}" for k in KINDS for p in "BI"))
-CONTEXT_CHARS = 60
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SPACE = re.compile(r"[\x20\x09-\x0D]")
-_TELLING = re.compile(r"[0-9@=]|[A-Z]{12}")
+_IN_PATTERNS = re.compile(r"[0-9@]")  # every match of a pattern holds one
+_KEYWORDS = "password passwd passphrase passcode pwd pin token secret key apikey api_key api-key access_key credential credentials".split()
+_ORDINARY = re.compile(r"[a-zà-öø-ÿ]{1,15}[.,;!?]?|[A-ZÀ-ÖØ-Þ][a-zà-öø-ÿ]{0,14}[.,;!?]?")
 
 Span = tuple[str, int, int]
 
@@ -80,7 +82,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
 # --- labelled sentences ----------------------------------------------------------------
 
 
-def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span]]]:
+def labelled_sentences(n: int = 600, seed: int = 7) -> list[tuple[str, list[Span]]]:
     """Made-up sentences with the spans of made-up personal data in them, and with harmless numbers."""
     draw = random.Random(seed)
     pick = lambda letters, a, b: "".join(draw.choice(letters) for _ in range(draw.randint(a, b)))
@@ -89,6 +91,10 @@ def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span
     word = lambda: pick(low, 2, 12) + draw.choice(["", "", "", ",", "."])
     shout = lambda: pick(low.upper(), 2, 16) + draw.choice(["", "!!", "."])
 
+    def mixed() -> str:
+        """Letters with digits strewn in, as people make passwords."""
+        return "".join(pick(low + low.upper(), 1, 4) + pick(digit, 1, 2) for _ in range(draw.randint(2, 4))) + pick(low, 0, 4)
+
     def card() -> str:
         start = pick(digit, 15, 15)
         number = next(start + d for d in digit if _luhn(start + d))
@@ -98,7 +104,13 @@ def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span
         "email": lambda: ("", f"{pick(low, 3, 9)}.{pick(digit, 1, 2)}@{pick(low, 3, 8)}.{pick(low, 2, 7)}.com", ""),
         "ip": lambda: ("", ".".join(str(draw.randint(0, 255)) for _ in range(4)), ""),
         "card": lambda: ("", card(), ""),
-        "phone": lambda: ("", f"{draw.choice(['+1 ', '+44 ', ''])}({pick(digit, 3, 3)}) {pick(digit, 3, 3)}-{pick(digit, 4, 4)}", ""),
+        "phone": lambda: draw.choice(
+            [
+                ("", f"{draw.choice(['+1 ', '+44 ', ''])}({pick(digit, 3, 3)}) {pick(digit, 3, 3)}-{pick(digit, 4, 4)}", ""),
+                ("", f"0{pick(digit, 2, 3)} {pick(digit, 3, 4)} {pick(digit, 4, 4)}", ""),
+                ("", f"{pick(digit, 3, 3)}-{pick(digit, 3, 3)}-{pick(digit, 4, 4)}", ""),
+            ]
+        ),
         "secret": lambda: draw.choice(
             [
                 ("password=", pick(hexa, 10, 24), ""),
@@ -106,6 +118,9 @@ def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span
                 ("key: ", pick(low + digit + low.upper(), 24, 40) + "7q", ""),
                 ("", "AK" + pick(key, 17, 18) + "7", ""),
                 ("", "AK" + pick(key[:26], 18, 18), ""),
+                (f"{draw.choice(_KEYWORDS)}: ", pick(low, 7, 34), ""),
+                (f"{draw.choice(_KEYWORDS)} {draw.choice(['is', 'was', 'for it is', '='])} ", mixed(), ""),
+                (f"{draw.choice(_KEYWORDS)}{draw.choice([': ', ' '])}", mixed(), ""),
             ]
         ),
     }
@@ -120,6 +135,11 @@ def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span
         lambda: " ".join(shout() for _ in range(5)),
         lambda: pick(digit, 5, 9),
         lambda: pick(low, 3, 6) + pick(digit, 1, 3),
+        lambda: f"{draw.choice(_KEYWORDS)} {pick(low, 2, 9)} {pick(low, 2, 9)}",
+        lambda: f"{draw.choice(_KEYWORDS)} {draw.choice(['is', 'was', 'of'])} {pick(low, 2, 9)}",
+        lambda: f"{pick(low, 3, 9)}: {pick(low, 3, 12)}",
+        lambda: f"{draw.randint(1, 2100)} {draw.randint(1, 2100)}",
+        lambda: pick(low, 16, 30),
     ]
     out = []
     for _ in range(n):
@@ -144,6 +164,8 @@ def labelled_sentences(n: int = 400, seed: int = 7) -> list[tuple[str, list[Span
 @functools.lru_cache(maxsize=100_000)
 def word_shape(word: str) -> int:
     """What a word looks like, as a bit per feature; 0 for ordinary words."""
+    if _ORDINARY.fullmatch(word) and word.rstrip(".,;!?").lower() not in _KEYWORDS:
+        return 0
     core = word.strip("\"'.,;:!?()[]{}")
     value = core.rpartition("=")[2].strip("\"'")
     digits = sum(c in "0123456789" for c in value)
@@ -166,14 +188,31 @@ def word_shape(word: str) -> int:
         len(value) == 20 and value.isupper() and value.isalnum(),
         digits > 0 and len(value) >= 10 and not set(value) - set("0123456789abcdef"),
         "/" in value or ":" in value,
-        core.lower().rstrip(":=") in ("password", "passwd", "pwd", "token", "secret", "key", "apikey"),
+        core.lower() in _KEYWORDS,
         "-" in value and digits > 0,
         len(value) >= 12 and value.isupper() and digits == 0,
+        core.lower() in _KEYWORDS and word[-1:] in (":", "="),
+        digits > 0 and bool(_STREWN.search(value)),
+        digits == len(value) and 3 <= digits <= 4 and value[0] == "0",
+        bool(_GROUPED.fullmatch(value)),
+        letters == len(value) and letters >= 16,
     )
     return sum(1 << i for i, f in enumerate(flags) if f)
 
 
-SHAPES = 20
+_STREWN = re.compile(r"[A-Za-z][0-9]+[A-Za-z]+[0-9]|[A-Za-z][0-9]+[A-Za-z]{2}")
+_GROUPED = re.compile(r"[0-9]{3}-[0-9]{3}-[0-9]{4}")
+_KEYWORD_BIT, _WORDS_AFTER, _OWN_BITS = 17, 4, 25
+SHAPES = _OWN_BITS + 1  # and one for words shortly after a keyword
+
+
+def _in_context(shapes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Word shapes with a bit more for words that follow a keyword of the same text within a few words."""
+    out, keyword = shapes.copy(), np.flatnonzero(shapes >> _KEYWORD_BIT & 1)
+    end = starts[np.searchsorted(starts, keyword, "right")] if len(keyword) else keyword
+    for k in range(1, _WORDS_AFTER + 1):
+        out[(keyword + k)[keyword + k < end]] |= 1 << _OWN_BITS
+    return out
 
 
 def _inputs(shapes: np.ndarray) -> np.ndarray:
@@ -206,7 +245,7 @@ def _labels_of(text: str, spans: Iterable[Span]) -> tuple[list[int], list[int]]:
             if m.start() < b and m.end() > a:
                 label = ("B-" if a >= m.start() else "I-") + kind
         labels.append(LABELS.index(label))
-    return shapes, labels
+    return _in_context(np.array(shapes, np.int64), np.array([0, len(shapes)])).tolist(), labels
 
 
 def train_field(sentences: Iterable[tuple[str, list[Span]]], steps: int = 120, ridge: float = 1e-3) -> Field:
@@ -258,66 +297,82 @@ def standard_field() -> Field:
     return train_field(labelled_sentences())
 
 
-def decode(field: Field, sequences: list[list[int]]) -> list[np.ndarray]:
-    """The likeliest labels of each sequence of word shapes, for all sequences at once."""
-    sizes = np.array([len(s) for s in sequences], np.int64)
-    order = np.argsort(-sizes, kind="stable")
-    flat = np.array([s for q in order for s in sequences[q]], np.int64)
-    sizes = sizes[order]
-    starts = np.cumsum(sizes) - sizes
-    distinct, code = np.unique(flat, return_inverse=True)
-    inputs = _inputs(distinct)
-    score = (inputs @ field.own)[code]
-    near = np.ones(len(flat), bool)
-    near[starts[sizes > 0]] = False
-    score[near] += (inputs @ field.before)[code[np.flatnonzero(near) - 1]]
-    score[np.flatnonzero(near) - 1] += (inputs @ field.after)[code[near]]
-    came, best = np.zeros((len(flat), len(LABELS)), np.int8), np.zeros((len(sizes), len(LABELS)))
-    for t in range(int(sizes[0]) if len(sizes) else 0):
-        n = int(np.searchsorted(-sizes, -t))  # sequences of more than t words come first
+def decode(field: Field, shapes: np.ndarray, starts: np.ndarray, low: np.ndarray | None = None, high: np.ndarray | None = None) -> np.ndarray:
+    """The likeliest label of each word of some texts, given end to end; all texts are decoded together.
+
+    Text i has the words ``starts[i]`` to ``starts[i + 1]``. With ``low`` and ``high`` only
+    these stretches are decoded; the words that enclose them have no label.
+    """
+    low, high = (starts[:-1], starts[1:]) if low is None or high is None else (low, high)
+    order = np.argsort(low - high, kind="stable")
+    low, high = low[order], high[order]
+    sizes = high - low
+    first = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) + np.repeat(low - first, sizes)
+    distinct, code = np.unique(shapes, return_inverse=True)
+    inputs, edge = _inputs(distinct), np.zeros(len(shapes) + 1, bool)
+    edge[starts] = True
+    score = (inputs @ field.own)[code[at]]
+    after, before = ~edge[at], ~edge[at + 1]
+    score[after] += (inputs @ field.before)[code[at[after] - 1]]
+    score[before] += (inputs @ field.after)[code[at[before] + 1]]
+    came, best = np.zeros((len(at), len(LABELS)), np.int8), np.zeros((len(sizes), len(LABELS)))
+    longest = int(sizes.max(initial=0))
+    for t in range(longest):
+        n = int(np.searchsorted(-sizes, -t))  # stretches of more than t words come first
         if t == 0:
-            best[:n] = score[starts[:n]] + field.moves[0]
+            best[:n] = score[first[:n]] + field.moves[0]
         else:
             reached = best[:n, :, None] + field.moves[None]
-            came[starts[:n] + t] = reached.argmax(axis=1)
-            best[:n] = reached.max(axis=1) + score[starts[:n] + t]
-    labels, now = np.zeros(len(flat), np.int64), best.argmax(axis=1)
-    for t in range((int(sizes[0]) if len(sizes) else 0) - 1, -1, -1):
+            came[first[:n] + t] = reached.argmax(axis=1)
+            best[:n] = reached.max(axis=1) + score[first[:n] + t]
+    best[~edge[high]] += field.moves[:, 0]
+    found, now = np.zeros(len(at), np.int64), best.argmax(axis=1)
+    for t in range(longest - 1, -1, -1):
         n = int(np.searchsorted(-sizes, -t))
-        labels[starts[:n] + t] = now[:n]
+        found[first[:n] + t] = now[:n]
         if t:
-            now[:n] = came[starts[:n] + t, now[:n]]
-    out: list = [None] * len(sizes)
-    for place, q in enumerate(order):
-        out[q] = labels[starts[place] : starts[place] + sizes[place]]
-    return out
+            now[:n] = came[first[:n] + t, now[:n]]
+    labels = np.zeros(len(shapes), np.int64)
+    labels[at] = found
+    return labels
 
 
-# --- whole texts ---------------------------------------------------------------------------
+def quiet_reach(field: Field, most: int = 24) -> int | None:
+    """How many ordinary words on either side prove that an ordinary word has no label.
+
+    The proof tries every pair of labels before and after such a run: its best labels must
+    leave the middle free each time. None if the weights allow no such proof.
+    """
+    plain = field.own[0] + field.before[0] + field.after[0]
+    step = field.moves + plain
+    then = lambda a, b: (a[:, :, None] + b[None]).max(axis=1)
+    left, right = step, field.moves
+    for reach in range(1, most + 1):
+        total = left[:, :, None] + right[None]  # label before the run, of its middle, after the run
+        best = total.max(axis=1)
+        if (total[:, 0] >= best)[best > -5e3].all():
+            return reach
+        left, right = then(left, step), then(step, right)
+    return None
+
+
+def label_words(field: Field, shapes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What :func:`decode` gives for whole texts, without the work on words that are proven to have no label."""
+    reach = quiet_reach(field)
+    if reach is None or not len(shapes):
+        return decode(field, shapes, starts)
+    place, sizes = np.arange(len(shapes)), np.diff(starts)
+    from_start, to_end = place - np.repeat(starts[:-1], sizes), np.repeat(starts[1:], sizes) - 1 - place
+    telling = np.concatenate([[0], np.cumsum(shapes != 0)])
+    around = telling[np.minimum(place + reach + 1, len(shapes))] - telling[np.maximum(place - reach, 0)]
+    unsure = (around > 0) | (from_start < reach) | (to_end < reach)
+    opens = np.flatnonzero(unsure & ((from_start == 0) | ~np.concatenate([[False], unsure[:-1]])))
+    closes = np.flatnonzero(unsure & ((to_end == 0) | ~np.concatenate([unsure[1:], [False]]))) + 1
+    return decode(field, shapes, starts, opens, closes)
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Where telling characters stand, with some words on either side; overlapping stretches are joined."""
-    low = high = None
-    for m in _TELLING.finditer(text):
-        if high is not None and m.end() <= high - CONTEXT_CHARS:
-            continue
-        start = m.start()
-        while start > (high or 0):
-            start, after = max(0, start - CONTEXT_CHARS), start
-            if start and (space := _SPACE.search(text, start, after)):
-                start = space.end()
-                break
-        space = _SPACE.search(text, m.end() + CONTEXT_CHARS)
-        end = space.start() if space else len(text)
-        if high is not None and start <= high:
-            high = end
-            continue
-        if high is not None:
-            yield low, high
-        low, high = start, end
-    if high is not None:
-        yield low, high
+# --- whole texts ---------------------------------------------------------------------------
 
 
 def _trimmed(text: str, kind: str, start: int, end: int) -> Span:
@@ -334,30 +389,27 @@ def _trimmed(text: str, kind: str, start: int, end: int) -> Span:
 
 def find_spans(texts: list[str], field: Field) -> list[tuple[list[Span], list[Span]]]:
     """(pattern spans, added spans) of each text; added spans touch none of the first and are
-    no part of a match that failed its pattern's check."""
-    found = [pattern_spans(t) if _TELLING.search(t) else ([], []) for t in texts]
-    places, words = [], []
-    for i, text in enumerate(texts):
-        for low, high in _stretches(text):
-            here = [m.span() for m in _WORD.finditer(text, low, high)]
-            places.append((i, here))
-            words.append([word_shape(text[a:b]) for a, b in here])
+    no part of a match of their kind that failed its pattern's check."""
+    found = [pattern_spans(t) if _IN_PATTERNS.search(t) else ([], []) for t in texts]
+    words = split_words(pa.array(texts, pa.string()))
+    known = np.fromiter(map(word_shape, words.vocabulary.to_pylist()), np.int64, len(words.vocabulary))
+    labels = label_words(field, _in_context(known[words.codes], words.starts), words.starts)
+    marked = np.flatnonzero(labels)
+    text_of = np.searchsorted(words.starts, marked, "right") - 1
     added: list[list[Span]] = [[] for _ in texts]
-    for (i, here), labels in zip(places, decode(field, words), strict=True):
-        marked = np.flatnonzero(labels)
-        open_span = None
-        for p in marked.tolist():
-            label = LABELS[labels[p]]
-            if label[0] == "B" or open_span is None:
-                open_span = [label[2:], *here[p]]
-                added[i].append(open_span)
+    for i in np.unique(text_of).tolist():
+        here = [m.span() for m in _WORD.finditer(texts[i])]
+        for p in marked[text_of == i].tolist():
+            label, (start, end) = LABELS[labels[p]], here[p - words.starts[i]]
+            if label[0] == "B" or not added[i]:
+                added[i].append([label[2:], start, end])
             else:
-                open_span[2] = here[p][1]
+                added[i][-1][2] = end
     out = []
     for text, (base, failed), extra in zip(texts, found, added, strict=True):
         spans = [s for s in (_trimmed(text, *s) for s in extra) if s[1] < s[2]]
         spans = [s for s in spans if not any(s[1] < b and a < s[2] for _, a, b in base)]
-        out.append((base, [s for s in spans if not any(a <= s[1] and s[2] <= b for _, a, b in failed)]))
+        out.append((base, [s for s in spans if not any(k == s[0] and a <= s[1] and s[2] <= b for k, a, b in failed)]))
     return out
 
 

@@ -1,6 +1,8 @@
 import hashlib
+import itertools
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,10 +49,64 @@ def test_ordinary_text_has_no_spans(field):
     assert all(not base and not added for base, added in pii.find_spans(texts, field))
 
 
-def test_decoding_many_sequences_equals_decoding_each(field):
-    shapes = [pii._labels_of(t, [])[0] for t, _ in pii.labelled_sentences(50, seed=5)] + [[], [0]]
-    together = pii.decode(field, shapes)
-    assert all((a == pii.decode(field, [s])[0]).all() for a, s in zip(together, shapes))
+def test_decoding_equals_trying_every_labelling(field):
+    """Short made-up texts, decoded together, against the best of all label sequences."""
+    texts = ["password: abc 12", "call 020 7946 now", "a b c", "key is x9y8", "", "+1 (555)"]
+    rows = [pii._labels_of(t, [])[0] for t in texts]
+    starts = np.cumsum([0, *map(len, rows)])
+    got = pii.decode(field, np.array(sum(rows, []), np.int64), starts)
+    for i, row in enumerate(rows):
+        if not row:
+            continue
+        x = pii._inputs(np.array(row))
+        score = x @ field.own
+        score[1:] += x[:-1] @ field.before
+        score[:-1] += x[1:] @ field.after
+        value = lambda labels: sum(field.moves[a, b] + score[t, b] for t, (a, b) in enumerate(zip((0, *labels), labels)))
+        best = max(itertools.product(range(len(pii.LABELS)), repeat=len(row)), key=value)
+        assert value(best) == pytest.approx(value(got[starts[i] : starts[i + 1]].tolist()))
+
+
+def test_leaving_out_proven_words_changes_no_label(field):
+    """Mixtures of ordinary words and others, with runs of every length between them."""
+    assert pii.quiet_reach(field) is not None
+    draw = np.random.default_rng(8)
+    telling = np.array(sum((pii._labels_of(t, [])[0] for t, _ in pii.labelled_sentences(80, seed=5)), []))
+    for share in (0.02, 0.1, 0.5):
+        shapes = np.where(draw.random(4000) < share, draw.choice(telling, 4000), 0)
+        starts = np.unique([0, 4000, *draw.integers(0, 4000, 60)])
+        assert (pii.label_words(field, shapes, starts) == pii.decode(field, shapes, starts)).all()
+
+
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [
+        ("the password is Tr0ub4dor3xyz now", "Tr0ub4dor3xyz"),
+        ("my password: correcthorse thanks", "correcthorse"),
+        ("token: abcdefghijklmnopqrstuvwxyzabcd", "abcdefghijklmnopqrstuvwxyzabcd"),
+        ("call 020 7946 0958 today", "020 7946 0958"),
+        ("You can ring me on 0161 496 0123, after nine.", "0161 496 0123"),
+        ("Our wifi passphrase: bluewhalesinging (guests too)", "bluewhalesinging"),
+        ("I set the secret to be7ter4than0thers yesterday", "be7ter4than0thers"),
+        ("phone 555-010-4477 or write", "555-010-4477"),
+    ],
+)
+def test_hand_written_sentences(field, text, value):
+    """Sentences written for the test, not made by the generator; all values are made up."""
+    base, added = pii.find_spans([text], field)[0]
+    assert [text[a:b] for _, a, b in base + added] == [value]
+
+
+def test_hand_written_harmless_sentences(field):
+    texts = [
+        "The key to good bread is patience, and the secret is time.",
+        "In 2019 we sold 1,200 units at $35.50 each, 12 more than in 2018.",
+        "She gave a token of thanks; nobody had asked for a password before.",
+        "Note: the museum opens at 10:30 and closes on 24 December 1999.",
+        "Version 3.5.2 fixes 14 bugs, see chapter 7 on page 112.",
+        "Donaudampfschifffahrtsgesellschaft is one long German word.",
+    ]
+    assert all(not base and not added for base, added in pii.find_spans(texts, field))
 
 
 def test_documents(spark):
