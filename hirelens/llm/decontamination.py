@@ -131,6 +131,10 @@ def _search(spark, rows: DataFrame, index: ItemIndex, threshold: float, schema:
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns."""
-    leaks = find_items(spark, documents, items, threshold).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that contain no benchmark item, with their columns.
+
+    Rows are judged by their texts, so null and repeated ids make no difference.
+    """
+    keyed = documents.withColumn("_key", F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))))
+    leaks = find_items(spark, keyed, items, threshold, id_col="_key").select("_key").distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(*documents.columns)

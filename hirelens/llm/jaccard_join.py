@@ -258,7 +258,22 @@ def near_duplicates(
 
 
 def one_of_each_class(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """The documents without those that :func:`near_duplicates` links to one with a smaller id."""
-    classes = near_duplicates(documents, threshold, recall)
-    surplus = classes.filter("doc_id != class_id").select("doc_id")
-    return documents.join(surplus, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each class of near-duplicates, with its columns.
+
+    Rows are judged by their texts: ids may be null, and one id may stand for several
+    texts. The row with the least id stays, one without an id only if no other has one.
+    Null and empty texts count as equal to each other.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    key = F.unhex(F.md5(text))
+    rows = documents.select(F.xxhash64(text).alias("_place"), key.alias("_key"), F.col("doc_id").alias("_id"), "text")
+    classes = near_duplicates(rows, threshold, recall, id_col="_place")
+    alike = rows.groupBy("_place", "_key", "_id").agg(F.count(F.lit(1)).alias("_rows"))
+    least = F.min(F.struct(F.col("_id").isNull().alias("missing"), "_id", "_key", "_rows")).alias("least")
+    chosen = alike.join(classes.select("_place", "class_id").distinct(), "_place").groupBy("class_id").agg(least)
+    chosen = chosen.select("least._key", "least._id", "least._rows").checkpoint()
+    keyed = documents.withColumn("_key", key)
+    single, repeated = (
+        keyed.join(chosen.filter(which), "_key").filter(F.col("doc_id").eqNullSafe(F.col("_id"))) for which in ("_rows = 1", "_rows > 1")
+    )
+    return single.unionByName(repeated.dropDuplicates(["_key"])).select(*documents.columns)
