@@ -16,25 +16,36 @@ from pyspark.sql import functions as F
 from hirelens.sources.store import work_root
 
 
+MOST_HUBS = 10_000
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _join_least(edges: DataFrame, mins: DataFrame, hub_edges: int) -> DataFrame:
+    """Edges with their node's least neighbour ``m``.
+
+    Nodes of more than ``hub_edges`` edges, of which there are few, are broadcast, so that
+    a hub's edges stay where they are instead of meeting in one task.
+    """
+    hubs = mins.filter(F.col("n") > hub_edges).select("u", "m")
+    few = edges.join(F.broadcast(hubs), "u", "left")
+    rest = few.filter("m is null").drop("m").join(mins.select("u", "m"), "u")
+    return few.filter("m is not null").select("u", "v", "m").unionByName(rest.select("u", "v", "m"))
+
+
+def _large_star(edges: DataFrame, hub_edges: int) -> DataFrame:
     directed = _both_ways(edges)
-    mins = directed.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (
-        directed.filter(F.col("v") > F.col("u"))
-        .join(mins, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    mins = directed.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    linked = _join_least(directed.filter(F.col("v") > F.col("u")), mins, hub_edges)
+    return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hub_edges: int) -> DataFrame:
     directed = _both_ways(edges).filter(F.col("v") <= F.col("u"))
-    mins = directed.groupBy("u").agg(F.min("v").alias("m"))
-    linked = directed.join(mins, "u")
+    mins = directed.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    linked = _join_least(directed, mins, hub_edges)
     out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         mins.select("u", F.col("m").alias("v"))
     )
@@ -58,7 +69,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     current = _normalise(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
     current_n = current.count()
     for _ in range(max_rounds):
-        nxt = _normalise(_small_star(_large_star(current))).checkpoint()
+        hub_edges = max(2 * current_n // MOST_HUBS, 100)
+        nxt = _normalise(_small_star(_large_star(current, hub_edges), hub_edges)).checkpoint()
         nxt_n = nxt.count()
         same = nxt_n == current_n and nxt.exceptAll(current).limit(1).count() == 0
         current, current_n = nxt, nxt_n

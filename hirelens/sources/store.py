@@ -133,6 +133,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def remove(spark: SparkSession, version_dir: str) -> None:
+    """Delete a published folder that the caller wrote: its marker first, so that nobody reads half of it."""
+    for path in (f"{version_dir}/{MARKER}", version_dir):
+        fs, p = _hadoop_fs(spark, path)
+        fs.delete(p, True)
+
+
 def write_once(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:
     """Let ``build`` write into a folder unless it is published already; a reader never sees it change."""
     if not is_published(spark, folder):
