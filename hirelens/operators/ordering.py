@@ -1,10 +1,13 @@
 """Order-dependent operators: first record per key and dense ids in a global order.
 
-Both avoid a single-partition sort of the whole table.
+None of them sorts the whole table in one partition.
 
-* :func:`first_per_key` is a hash aggregate of ``min(struct(order, rest))``, so each
+* :func:`first_per_key` is an aggregate of ``min(struct(order, rest))``, so each
   task combines its rows map-side before the shuffle and a hot key costs one
-  partial row per task, not one task holding all of the key's rows.
+  partial row per task, not one task holding all of the key's rows. It sorts what it is
+  given, so it suits narrow rows.
+* :func:`first_rows` does the same for wide rows: it finds the winners on keys and order
+  alone and looks the rows up by a hash join, so that long texts are never sorted.
 * :func:`dense_ids` numbers rows 1..n in a global order. Rows are cut into range
   buckets of at most ``bucket_rows`` consecutive minor-key values inside one major
   key; each bucket is numbered by its own window, and per-bucket offsets come from a
@@ -29,6 +32,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
 
 
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As :func:`first_per_key`, for rows with long texts; only copies of a winner are compared whole."""
+    places = df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"))
+    first = first_per_key(places, keys, order).withColumnsRenamed({c: f"_first_{c}" for c in (*keys, *order)})
+    same = [F.col(c).eqNullSafe(F.col(f"_first_{c}")) for c in (*keys, *order)]
+    rows = df.join(first.hint("shuffle_hash"), same)
+    single, copied = (rows.filter(which).select(*df.columns) for which in ("_copies = 1", "_copies > 1"))
+    return single.unionByName(first_per_key(copied, keys, order))
+
+
 def dense_ids(
     df: DataFrame,
     major: str,

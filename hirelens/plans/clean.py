@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import dates, salary, text
-from hirelens.operators.ordering import first_per_key
+from hirelens.operators.ordering import first_rows
 
 CLEAN_COLUMNS = [
     "job_url",
@@ -101,7 +101,7 @@ def normalise(records: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def clean_records(raw: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """First record per job_url, normalised, with its ``batch`` and ``position``."""
-    first = first_per_key(raw, ["job_url"], ["batch", "position"])
+    first = first_rows(raw, ["job_url"], ["batch", "position"])
     return normalise(first, fx_rates).select("batch", "position", *CLEAN_COLUMNS)
 
 

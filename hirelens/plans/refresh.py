@@ -3,7 +3,8 @@
 The records of unseen pages are cleaned like any other batch and added to the clean records
 of the warehouse; a URL that it knows, loaded or rejected, stays as it is. Ids follow the
 order of batches, so earlier jobs and names keep theirs and new ones continue. The new
-batch, the new seen set and the tables lie in one version folder and are published together.
+batch, the new seen set and the rows that it adds to the tables lie in one version folder
+and are published together; the rows of earlier versions are read where they are.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def refresh_from_pages(
     extract.updated_seen_links(seen, statuses).write.mode("overwrite").parquet(f"{version_dir}/seen_links")
     raw = spark.read.schema(schemas.RAW_POSTINGS).parquet(batches)
     added = clean.clean_records(raw, fx_rates).join(wh.clean.select("job_url"), "job_url", "left_anti")
-    warehouse.load_version(spark, wh.clean.unionByName(added), version_dir, {"after": last_batch})
+    warehouse.add_records(spark, wh, added, version_dir, {"after": last_batch})
     return warehouse.read_version(spark, version_dir)
 
 

@@ -14,7 +14,7 @@ together with one marker; later reports read the published tables.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ class Warehouse:
     job_locations: DataFrame
     rejects: DataFrame
     clean: DataFrame  # clean records with batch and position
+    parts: tuple[str, ...] = ()  # the folders that hold its rows, oldest first
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -104,25 +105,31 @@ def assign_dimension(first: DataFrame, id_col: str, start=1) -> DataFrame:
     return dense_ids(first, "batch", "position", ("idx",), id_col=id_col, start=start)
 
 
+def new_members(loadable: DataFrame, known: dict[str, DataFrame] | None = None, start: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Companies, skills and locations first named by ``loadable``, without ``known`` ones; ids go on from ``start``."""
+    companies = loadable.filter(F.col("company_clean").isNotNull()).select(
+        "batch", "position", F.lit(0).alias("idx"), F.col("company_clean").alias("name"), "company_url"
+    )
+    named = {
+        "companies": (first_appearance(companies, ("company_url",)), "company_id", "company_name", ["company_url"]),
+        "skills": (first_appearance(skill_mentions(loadable)), "skill_id", "skill_name", []),
+        "locations": (first_appearance(location_mentions(loadable)), "location_id", "country_name", []),
+    }
+    out = {}
+    for table, (first, id_col, name_col, more) in named.items():
+        if known:
+            first = first.join(known[table].select(F.col(name_col).alias("name")), "name", "left_anti")
+        numbered = assign_dimension(first, id_col, start[table] if start else 1)
+        out[table] = numbered.select(id_col, F.col("name").alias(name_col), *more)
+    return out
+
+
 def build(clean_records: DataFrame) -> Warehouse:
     """All warehouse tables as lazy DataFrames from clean records."""
     loadable, rejects = split_rejects(clean_records)
-    jobs_numbered = dense_ids(loadable, "batch", "position", id_col="job_id")
-
-    company_mentions = loadable.filter(F.col("company_clean").isNotNull()).select(
-        "batch", "position", F.lit(0).alias("idx"), F.col("company_clean").alias("name"), "company_url"
-    )
-    companies = assign_dimension(first_appearance(company_mentions, ("company_url",)), "company_id").select(
-        "company_id", F.col("name").alias("company_name"), "company_url"
-    )
-    skills = assign_dimension(first_appearance(skill_mentions(loadable)), "skill_id").select(
-        "skill_id", F.col("name").alias("skill_name")
-    )
-    locations = assign_dimension(first_appearance(location_mentions(loadable)), "location_id").select(
-        "location_id", F.col("name").alias("country_name")
-    )
-    jobs, job_skills, job_locations = resolve(jobs_numbered, companies, skills, locations)
-    return Warehouse(jobs, companies, skills, locations, job_skills, job_locations, rejects, clean_records)
+    dims = new_members(loadable)
+    jobs, job_skills, job_locations = resolve(dense_ids(loadable, "batch", "position", id_col="job_id"), **dims)
+    return Warehouse(jobs, **dims, job_skills=job_skills, job_locations=job_locations, rejects=rejects, clean=clean_records)
 
 
 def resolve(jobs_numbered: DataFrame, companies: DataFrame, skills: DataFrame, locations: DataFrame):
@@ -230,15 +237,76 @@ def load_version(spark: SparkSession, records: DataFrame, version_dir: str, mani
     )
     for name, df in (("jobs", jobs), ("job_skills", job_skills), ("job_locations", job_locations)):
         store.write_parquet(df, f"{version_dir}/{name}")
-    written = read_version(spark, version_dir)
+    _check_and_publish(spark, _read_parts(spark, (version_dir,)), version_dir, manifest)
+
+
+def _check_and_publish(spark: SparkSession, written: Warehouse, version_dir: str, manifest: dict) -> None:
     bad = check_constraints(written).limit(20).collect()
     if bad:
         raise ValueError(f"warehouse constraints violated: {[tuple(r) for r in bad]}")
     store.publish(spark, version_dir, manifest)
 
 
+def _read_parts(spark: SparkSession, parts: tuple[str, ...]) -> Warehouse:
+    tables_read = {name: spark.read.parquet(*[f"{part}/{name}" for part in parts]) for name in (*STORED, "clean")}
+    return Warehouse(**tables_read, parts=parts)
+
+
 def read_version(spark: SparkSession, version_dir: str) -> Warehouse:
-    return Warehouse(**{name: spark.read.parquet(f"{version_dir}/{name}") for name in (*STORED, "clean")})
+    """A published warehouse; a version that only adds rows names the folders that it adds to."""
+    before = store.read_manifest(spark, version_dir).get("adds_to", [])
+    return _read_parts(spark, (*before, version_dir))
+
+
+def next_ids(wh: Warehouse) -> dict[str, int]:
+    """The first free id of each table that has ids."""
+    keys = {"jobs": "job_id", "companies": "company_id", "skills": "skill_id", "locations": "location_id"}
+    return {table: (wh.table(table).agg(F.max(key)).first()[0] or 0) + 1 for table, key in keys.items()}
+
+
+def _write_changes(spark: SparkSession, before: Warehouse, records: DataFrame, folder: str, known_urls: bool) -> Warehouse:
+    """Write what clean records add to a warehouse; the result has all dimensions, but only the records' jobs.
+
+    With ``known_urls``, jobs that the warehouse has keep their ids; otherwise there are none.
+    """
+    store.write_parquet(records, f"{folder}/clean")
+    loadable, rejects = split_rejects(spark.read.parquet(f"{folder}/clean"))
+    store.write_parquet(rejects, f"{folder}/rejects")
+    start, dims = next_ids(before), {name: before.table(name) for name in ("companies", "skills", "locations")}
+    for name, df in new_members(loadable, dims, start).items():
+        store.write_parquet(df, f"{folder}/{name}")
+        dims[name] = dims[name].unionByName(spark.read.parquet(f"{folder}/{name}"))
+    ids = before.jobs.select("job_url", "job_id")
+    new = loadable.join(ids, "job_url", "left_anti") if known_urls else loadable
+    numbered = dense_ids(new, "batch", "position", id_col="job_id", start=start["jobs"])
+    if known_urls:
+        numbered = numbered.unionByName(loadable.join(ids, "job_url"))
+    for name, df in zip(("jobs", "job_skills", "job_locations"), resolve(numbered, **dims), strict=True):
+        store.write_parquet(df, f"{folder}/{name}")
+    written = _read_parts(spark, (folder,))
+    return replace(written, **dims)
+
+
+def add_records(spark: SparkSession, before: Warehouse, records: DataFrame, version_dir: str, manifest: dict) -> None:
+    """Publish a version with clean records of new URLs; only their rows are written and checked."""
+    changes = _write_changes(spark, before, records, version_dir, known_urls=False)
+    _check_and_publish(spark, changes, version_dir, manifest | {"adds_to": list(before.parts)})
+
+
+def replace_records(spark: SparkSession, before: Warehouse, records: DataFrame, version_dir: str, manifest: dict) -> None:
+    """Publish a version in which clean records replace the jobs of their URLs, which keep their ids.
+
+    Jobs without a record stay, as do those whose new record is rejected.
+    """
+    changes = _write_changes(spark, before, records, f"{version_dir}/changes", known_urls=True)
+    changed_jobs, changed_urls = changes.jobs.select("job_id"), changes.clean.select("job_url")
+    keys = {"jobs": changed_jobs, "job_skills": changed_jobs, "job_locations": changed_jobs, "rejects": changed_urls, "clean": changed_urls}
+    for name, changed in keys.items():
+        kept = before.table(name).join(changed, changed.columns, "left_anti")
+        store.write_parquet(kept.unionByName(changes.table(name)), f"{version_dir}/{name}")
+    for name in ("companies", "skills", "locations"):
+        store.write_parquet(changes.table(name), f"{version_dir}/{name}")
+    _check_and_publish(spark, _read_parts(spark, (version_dir,)), version_dir, manifest)
 
 
 def _published(spark: SparkSession, inputs: list[str], read_raw, fx_rates: DataFrame, root: str | None) -> Warehouse:
@@ -258,7 +326,34 @@ def open_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None
 
 def load_json_batches(spark: SparkSession, batches_dir: str, fx_rates: DataFrame, root: str | None = None) -> Warehouse:
     """The published warehouse of a folder of scrape files ``jobs_*.json``, loading it if needed."""
-    return _published(spark, [batches_dir], lambda: files.read_raw_json_arrays(spark, batches_dir), fx_rates, root)
+
+    def read_raw() -> DataFrame:  # parsed once, as Parquet can be read in part
+        folder = f"{store.work_root(spark)}/parsed_batches/{store.input_fingerprint(spark, [batches_dir])}"
+        write = lambda f: store.write_parquet(files.read_raw_json_arrays(spark, batches_dir), f"{f}/raw")
+        return spark.read.parquet(f"{store.write_once(spark, folder, write)}/raw")
+
+    return _published(spark, [batches_dir], read_raw, fx_rates, root)
+
+
+def load_cleaned_csv(spark: SparkSession, csv_dir: str, root: str) -> Warehouse:
+    """The warehouse of a folder of cleaned CSV files, kept in numbered versions under ``root``.
+
+    Files that changed since the last version are loaded on top of it: known jobs keep
+    their ids and get all their values anew, and jobs that the files lack stay.
+    """
+    given = store.input_fingerprint(spark, [csv_dir])
+    number = 0
+    while store.is_published(spark, f"{root}/{number}"):
+        number += 1
+    last = f"{root}/{number - 1}"
+    if number and store.read_manifest(spark, last)["files"] == given:
+        return read_version(spark, last)
+    records = files.read_cleaned_records(spark, csv_dir)
+    if number:
+        replace_records(spark, read_version(spark, last), records, f"{root}/{number}", {"files": given})
+    else:
+        load_version(spark, records, f"{root}/0", {"files": given})
+    return read_version(spark, f"{root}/{number}")
 
 
 def load_rejects(wh: Warehouse) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_PUBLISHED"
 #: Raise the number when stored tables change their meaning or columns.
-LAYOUT = "hirelens-3"
+LAYOUT = "hirelens-4"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.functions.dates import parse_iso_date, parse_timestamp, year_month
 from hirelens.functions.text import clean_name
-from hirelens.operators.ordering import dense_ids, first_per_key
+from hirelens.operators.ordering import dense_ids, first_per_key, first_rows
 from hirelens.plans import clean as clean_plan
 from hirelens.plans import warehouse
 from hirelens.streaming.ledger import Ledger
@@ -94,11 +94,6 @@ def read_stream_warehouse(spark: SparkSession, state_dir: str) -> dict[str, Data
     return {name: ledger.read(name, schema).drop("batch_id") for name, schema in TABLE_SCHEMAS.items()}
 
 
-def _new_members(first: DataFrame, known: DataFrame, name_col: str, start: int, id_col: str) -> DataFrame:
-    fresh = first.join(known.select(F.col(name_col).alias("name")), "name", "left_anti")
-    return warehouse.assign_dimension(fresh, id_col, start=start)
-
-
 def load_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -114,48 +109,24 @@ def load_batch(
     """
     if ledger.is_committed(batch_id):
         return
-    nxt = ledger.last()[1].get("next", {"job": 1, "company": 1, "skill": 1, "location": 1})
+    nxt = ledger.last()[1].get("next", dict.fromkeys(("jobs", "companies", "skills", "locations"), 1))
     current = read_stream_warehouse(spark, ledger.root)
     known_urls = current["jobs"].select("job_url").unionByName(current["rejects"].select("job_url"))
 
-    first = first_per_key(batch, ["job_url"], ["batch", "position"]).join(known_urls, "job_url", "left_anti")
+    first = first_rows(batch, ["job_url"], ["batch", "position"]).join(known_urls, "job_url", "left_anti")
     records = clean_plan.normalise(first, fx_rates).select("batch", "position", *clean_plan.CLEAN_COLUMNS)
     # Written once and read back, so the aggregate above runs once per micro-batch.
     records = ledger.write(records, "records", batch_id)
     loadable, rejects = warehouse.split_rejects(records)
-    jobs_numbered = dense_ids(loadable, "batch", "position", id_col="job_id", start=nxt["job"])
-
-    company_first = warehouse.first_appearance(
-        loadable.filter(F.col("company_clean").isNotNull()).select(
-            "batch", "position", F.lit(0).alias("idx"), F.col("company_clean").alias("name"), "company_url"
-        ),
-        ("company_url",),
-    )
-    new_companies = _new_members(company_first, current["companies"], "company_name", nxt["company"], "company_id").select(
-        "company_id", F.col("name").alias("company_name"), "company_url"
-    )
-    new_skills = _new_members(
-        warehouse.first_appearance(warehouse.skill_mentions(loadable)), current["skills"], "skill_name", nxt["skill"], "skill_id"
-    ).select("skill_id", F.col("name").alias("skill_name"))
-    new_locations = _new_members(
-        warehouse.first_appearance(warehouse.location_mentions(loadable)),
-        current["locations"],
-        "country_name",
-        nxt["location"],
-        "location_id",
-    ).select("location_id", F.col("name").alias("country_name"))
-
-    outputs = {"companies": new_companies, "skills": new_skills, "locations": new_locations, "rejects": rejects}
+    jobs_numbered = dense_ids(loadable, "batch", "position", id_col="job_id", start=nxt["jobs"])
+    outputs = warehouse.new_members(loadable, current, nxt) | {"rejects": rejects}
     new = {name: ledger.write(df, name, batch_id) for name, df in outputs.items()}
     known = {name: current[name].unionByName(new[name]) for name in ("companies", "skills", "locations")}
     facts = warehouse.resolve(jobs_numbered, **known)
     written = {name: ledger.write(df, name, batch_id) for name, df in zip(("jobs", "job_skills", "job_locations"), facts, strict=True)}
     also(known | written)
-    added = {
-        "job": written["jobs"].count(),
-        **{kind: new[name].count() for kind, name in (("company", "companies"), ("skill", "skills"), ("location", "locations"))},
-    }
-    ledger.commit(batch_id, {"next": {kind: nxt[kind] + added[kind] for kind in nxt}})
+    added = new | written
+    ledger.commit(batch_id, {"next": {name: first_free + added[name].count() for name, first_free in nxt.items()}})
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, fx_rates: DataFrame, state_dir: str) -> DataFrame:
