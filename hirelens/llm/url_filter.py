@@ -3,8 +3,8 @@
 Two smoothed variable-order Markov models, one of accepted and one of rejected URLs,
 give each character's probability after the longest context seen (Witten-Bell
 interpolation down to a uniform distribution). A URL's score is the mean log ratio of the
-two per character, and a cutoff calibrated on labelled URLs that the models have not seen
-decides. Characters are folded to a small alphabet, which bounds the number of contexts.
+two per character, and a cutoff decides that an exact binomial bound finds on labelled URLs
+that the models have not seen. Characters are folded to a small alphabet, which bounds the number of contexts.
 Everything is Spark SQL expressions, joins and aggregates.
 """
 
@@ -92,26 +92,55 @@ def probabilities(counts: DataFrame, grams: DataFrame) -> DataFrame:
     return model
 
 
-def _cutoff(held: DataFrame, max_false_block: float) -> float:
-    """Half-way between the tails of the two kinds, but never above the accepted URLs' tail.
+def allowed_losses(n: int, rate: float, risk: float) -> int:
+    """The most losses among ``n`` examples that still show a rate below ``rate``; -1 if not even none does.
 
-    Without both kinds among the held-out examples nothing can be calibrated, and nothing is blocked.
+    "Show" means that so few losses have a probability of at most ``risk`` at that rate, by
+    the exact binomial distribution.
     """
-    tail = lambda kind, share: F.percentile_approx(F.when(F.col("known") == kind, F.col("score")), share, 10_000)
-    accepted, rejected = held.agg(tail(1, max_false_block), tail(0, 1 - max_false_block)).first()
-    if accepted is None or rejected is None:
+
+    def chance(k: int) -> float:
+        log_term = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(rate) + (n - k) * math.log1p(-rate)
+        total = term = math.exp(log_term)
+        while k and term > total * 1e-17:
+            term *= k * (1 - rate) / ((n - k + 1) * rate)
+            total, k = total + term, k - 1
+        return total
+
+    low, high = -1, int(n * rate)
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if chance(middle) <= risk else (low, middle - 1)
+    return low
+
+
+def _cutoff(held: DataFrame, max_false_block: float, risk: float) -> float:
+    """Half-way between the tails of the two kinds, but never above what the accepted URLs allow.
+
+    Where the held-out examples are too few to show that a cutoff is safe, or lack one of
+    the kinds, nothing is blocked.
+    """
+    n = held.filter("known = 1").count()
+    losses = allowed_losses(n, max_false_block, risk)
+    if losses < 0:
         return -math.inf
-    return min(accepted, (accepted + rejected) / 2)
+    places = 100_000  # percentiles are exact to one part in so many
+    of_kind = lambda kind: F.when(F.col("known") == kind, F.col("score"))
+    share = (losses + 0.5) / n - 1 / places
+    accepted, rejected = held.agg(F.percentile_approx(of_kind(1), max(share, 0.0), places), F.percentile_approx(of_kind(0), 1 - max_false_block, places)).first()
+    return -math.inf if rejected is None else min(accepted, (accepted + rejected) / 2)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_false_block: float = 0.05, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], max_false_block: float = 0.05, risk: float = 0.05, id_col: str = "page_id", url_col: str = "url"
+) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` and the models' ``score``.
 
     URLs that a rule decides are the labelled examples: four fifths of them, by hash, train
-    the models and the rest set the cutoff, which blocks at most ``max_false_block`` of
-    the accepted ones. Rules always win. Without examples of both kinds, and for null and
-    empty URLs, the models' verdict is "allow". Null and repeated
-    ids are judged like any other.
+    the models and the rest set the cutoff. With probability 1 - ``risk`` it blocks at most
+    ``max_false_block`` of URLs like the accepted ones. Rules always win. With too few
+    examples of either kind, and for null and empty URLs, the models' verdict is "allow".
+    Null and repeated ids are judged like any other.
     """
     work_root(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).cast("string").alias("_url"))
@@ -127,7 +156,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_false_block: float =
     model = probabilities(counts, counts.select("gram")).select("gram", ratio).checkpoint()
     scored = grams.join(model, "gram").groupBy("_url", "known", "fold").agg(F.avg("ratio").alias("score")).checkpoint()
 
-    cutoff = _cutoff(scored.filter("fold = 0"), max_false_block)
+    cutoff = _cutoff(scored.filter("fold = 0"), max_false_block, risk)
     judged = F.when(F.col("score") < cutoff, "block").otherwise("allow")
     out = rows.join(scored.select("_url", "score"), "_url", "left")
     return out.select(

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -63,3 +64,20 @@ def test_without_examples_all_is_allowed(spark):
     urls = pages(spark, ["http://a.example/", "http://b.example/", "http://b.example/"])
     assert {r["verdict"] for r in url_filter.judge_urls(urls, ()).collect()} == {"allow"}
     assert url_filter.judge_urls(pages(spark, []), RULES).count() == 0
+
+
+def test_allowed_losses_equal_the_plain_binomial_sum():
+    chance = lambda k, n, rate: sum(math.comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(k + 1))
+    for n in (0, 1, 30, 58, 59, 120, 500):
+        for rate in (0.05, 0.2):
+            want = max((k for k in range(int(n * rate) + 1) if chance(k, n, rate) <= 0.05), default=-1)
+            assert url_filter.allowed_losses(n, rate, 0.05) == want, (n, rate)
+    assert 49_000 < url_filter.allowed_losses(1_000_000, 0.05, 0.05) < 50_000
+
+
+def test_with_few_examples_the_models_block_nothing(spark):
+    """Forty accepted URLs leave some eight to calibrate on, too few to show any cutoff safe."""
+    urls = [f"https://aeiou{i}.good.example/" for i in range(40)] + [f"https://qxzkv{i}.bad.example/" for i in range(40)]
+    new = [f"https://qxzkv{i}.example/" for i in range(20)]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages(spark, urls + new), RULES).collect()}
+    assert {got[80 + i] for i in range(20)} == {"allow"}
