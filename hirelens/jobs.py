@@ -24,6 +24,7 @@ from hirelens.plans import (
     exports,
     extract,
     history,
+    level_model,
     measures,
     monitoring,
     pay_models,
@@ -526,6 +527,10 @@ def salary_estimates(spark, tables_dir):
     return pay_models.salary_estimates(_wh(spark, tables_dir))
 
 
+def experience_estimates(spark, tables_dir):
+    return level_model.experience_estimates(_wh(spark, tables_dir))
+
+
 def emerging_words(spark, tables_dir):
     return executive.emerging_words(_wh(spark, tables_dir), tables.skill_terms(spark, tables_dir))
 
