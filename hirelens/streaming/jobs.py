@@ -2,8 +2,8 @@
 
 Both jobs read a landing folder of raw posting files with ``readStream`` and
 process it with ``foreachBatch`` under a checkpoint, so a stopped job resumes where
-it left off. Files arrive oldest first, one scrape batch per file, a bounded number
-per micro-batch. Within a micro-batch the first record per URL is taken in ingest
+it left off. Files arrive oldest first, one scrape batch per file, a bounded number of
+bytes per micro-batch. Within a micro-batch the first record per URL is taken in ingest
 order (batch, position); across micro-batches, URLs already recorded stay as they
 are (first scrape wins). A micro-batch counts once its progress file is written (see
 :mod:`hirelens.streaming.ledger`), so one that is run again changes nothing.
@@ -34,16 +34,18 @@ URLS = "job_url string, posting_month string"
 COUNTS = "posting_month string, postings bigint"
 
 
-def read_batches(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
+def read_batches(spark: SparkSession, landing_dir: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Raw posting files of the landing folder as a stream, oldest file first.
 
-    A micro-batch may hold several batch files: the first record per URL is taken
+    A micro-batch holds what has arrived, up to a size: every micro-batch looks up the URLs
+    known so far, so a backlog of many small files must not take one for every few of them.
+    It may hold several batch files: the first record per URL is taken
     by (batch, position) inside it, which is what loading the files one by one in
     batch order gives.
     """
     return (
         spark.readStream.schema(schemas.RAW_POSTINGS)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing_dir)
     )
 
@@ -68,6 +70,7 @@ def stream_monthly_trend(spark: SparkSession, landing_dir: str, state_dir: str)
         counts = new.filter("posting_month is not null").groupBy("posting_month").agg(F.count(F.lit(1)).alias("postings"))
         ledger.write(counts, "counts", batch_id)
         ledger.commit(batch_id, {})
+        ledger.merge_segment(batch_id, {"urls": URLS, "counts": COUNTS})
 
     _run(read_batches(spark, landing_dir), handle, f"{state_dir}/checkpoint")
     counts = ledger.read("counts", COUNTS).groupBy("posting_month").agg(F.sum("postings").alias("postings"))
@@ -91,7 +94,7 @@ TABLE_SCHEMAS = {
 def read_stream_warehouse(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     """The warehouse tables as of the last committed micro-batch."""
     ledger = Ledger(spark, state_dir)
-    return {name: ledger.read(name, schema).drop("batch_id") for name, schema in TABLE_SCHEMAS.items()}
+    return {name: ledger.read(name, schema) for name, schema in TABLE_SCHEMAS.items()}
 
 
 def load_batch(
@@ -132,11 +135,12 @@ def load_batch(
 def incremental_refresh(spark: SparkSession, landing_dir: str, fx_rates: DataFrame, state_dir: str) -> DataFrame:
     """Run the warehouse-refresh stream over what has arrived and return the jobs table."""
     ledger = Ledger(spark, state_dir)
-    _run(
-        read_batches(spark, landing_dir),
-        lambda batch, batch_id: load_batch(spark, batch, fx_rates, ledger, batch_id),
-        f"{state_dir}/checkpoint",
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load_batch(spark, batch, fx_rates, ledger, batch_id)
+        ledger.merge_segment(batch_id, TABLE_SCHEMAS)
+
+    _run(read_batches(spark, landing_dir), handle, f"{state_dir}/checkpoint")
     return read_stream_warehouse(spark, state_dir)["jobs"]
 
 
@@ -178,6 +182,7 @@ def live_reports(spark: SparkSession, landing_dir: str, fx_rates: DataFrame, sta
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_batch(spark, batch, fx_rates, ledger, batch_id, lambda new: ledger.write(report_changes(new), "report_changes", batch_id))
+        ledger.merge_segment(batch_id, TABLE_SCHEMAS | {"report_changes": CHANGES})
 
     _run(read_batches(spark, landing_dir), handle, f"{state_dir}/checkpoint")
     sums = [F.sum(c).alias(c) for c in ("postings", "n_salaried", "total")]
@@ -187,6 +192,8 @@ def live_reports(spark: SparkSession, landing_dir: str, fx_rates: DataFrame, sta
 
 HOURS = "hour timestamp, records bigint, late_records bigint"
 ARRIVALS = "batch string, latest timestamp"
+LATE = "batch string, position bigint, at timestamp"
+CLOSED = "hour timestamp, records bigint"
 
 
 def hourly_scrape_counts(spark: SparkSession, landing_dir: str, state_dir: str, delay: str = "1 hour") -> DataFrame:
@@ -219,9 +226,10 @@ def hourly_scrape_counts(spark: SparkSession, landing_dir: str, state_dir: str,
         counts = ledger.write(counts, "hours", batch_id)
         now = F.greatest(F.lit(latest.agg(F.max("latest")).first()[0]).cast("timestamp"), before)
         closing = (end(F.col("hour")) <= now - wait) & F.coalesce(end(F.col("hour")) > before - wait, F.lit(True))
-        known = ledger.read("hours", HOURS).drop("batch_id").unionByName(counts)
+        known = ledger.read("hours", HOURS).unionByName(counts)
         ledger.write(known.filter(closing).groupBy("hour").agg(F.sum("records").alias("records")), "closed", batch_id)
         ledger.commit(batch_id, {})
+        ledger.merge_segment(batch_id, {"hours": HOURS, "arrivals": ARRIVALS, "late": LATE, "closed": CLOSED})
 
     _run(read_batches(spark, landing_dir), handle, f"{state_dir}/checkpoint")
     sums = [F.sum(c).alias(c) for c in ("records", "late_records")]
