@@ -43,3 +43,9 @@ def test_refresh_takes_a_backlog_at_once(spark, landing, state, rates):
     jobs = stream_jobs.incremental_refresh(spark, landing, rates, state).collect()
     assert sorted((r["job_id"], r["job_title"]) for r in jobs) == [(i + 1, f"t{i}") for i in range(15)]
     assert micro_batches(state) == [0]
+
+
+def test_reports_take_a_backlog_at_once(spark, landing, state, rates):
+    reports = stream_jobs.live_reports(spark, landing, rates, state).collect()
+    assert [(r["item"], r["postings"]) for r in reports if r["report"] == "top_companies"] == [("c", 15)]
+    assert micro_batches(state) == [0]
