@@ -49,3 +49,8 @@ def test_reports_take_a_backlog_at_once(spark, landing, state, rates):
     reports = stream_jobs.live_reports(spark, landing, rates, state).collect()
     assert [(r["item"], r["postings"]) for r in reports if r["report"] == "top_companies"] == [("c", 15)]
     assert micro_batches(state) == [0]
+
+
+def test_monthly_counts_take_a_backlog_at_once(spark, landing, state):
+    assert [tuple(r) for r in stream_jobs.stream_monthly_trend(spark, landing, state).collect()] == [("2026-05", 15)]
+    assert micro_batches(state) == [0]
