@@ -54,3 +54,9 @@ def test_reports_take_a_backlog_at_once(spark, landing, state, rates):
 def test_monthly_counts_take_a_backlog_at_once(spark, landing, state):
     assert [tuple(r) for r in stream_jobs.stream_monthly_trend(spark, landing, state).collect()] == [("2026-05", 15)]
     assert micro_batches(state) == [0]
+
+
+def test_hourly_counts_take_a_backlog_at_once(spark, landing, state):
+    hours = stream_jobs.hourly_scrape_counts(spark, landing, state).collect()
+    assert sorted((r["hour"].hour, r["records"], r["late_records"]) for r in hours) == [(i, 1, 0) for i in range(BATCHES)]
+    assert micro_batches(state) == [0]
