@@ -116,3 +116,15 @@ def test_a_bounded_sample_is_the_same_however_rows_are_spread(spark):
     few, many = scores(1), scores(12)
     assert len({score for _, score in few}) > 1
     assert np.allclose(few, many)
+
+
+def test_scores_learn_from_every_label(spark):
+    """The only bad documents come last by the hash of their ids, after 20,000 good ones."""
+    ids = spark.range(10, 36_000).filter("crc32(cast(id as string)) % 3 != 1").orderBy(F.xxhash64("id"))
+    ids = [r["id"] for r in ids.collect()]
+    good, bad = "plain words in a row " * 12, "$$ ## || words " * 20
+    last = set(ids[-200:])
+    known = spark.createDataFrame([(i, int(i not in last)) for i in ids], "doc_id long, quality int")
+    docs = known.select("doc_id", F.when(F.col("quality") == 1, good).otherwise(bad).alias("text"))
+    scored = quality_ranking.score_documents(docs, known).join(known, "doc_id")
+    assert len(ids) > 20_200 and scored.filter("predicted != quality").count() == 0
