@@ -69,6 +69,13 @@ def test_default_recall_where_common_passages_fill_large_buckets(spark, monkeypa
     assert sum(classes[2 * i] == classes[2 * i + 1] for i in range(count)) >= 0.999 * count
 
 
+def test_buckets_with_equal_members_are_compared_once(spark):
+    leaves = [(1, 10), (2, 10), (2, 20), (1, 20), (1, 30), (3, 30), (1, 40), (2, 40), (3, 40)]
+    table_of_leaves = spark.createDataFrame([(*leaf, 1) for leaf in leaves], "rep long, node long, blocks int")
+    kept = jaccard_join._distinct_buckets(table_of_leaves).collect()
+    assert sorted((r["rep"], r["node"]) for r in kept) == [(1, 10), (1, 30), (1, 40), (2, 10), (2, 40), (3, 30), (3, 40)]
+
+
 def test_join_of_odd_rows(spark):
     got = sorted(map(tuple, jaccard_join.near_duplicates(table(spark, ODD)).collect()), key=str)
     assert got == sorted([(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0), (5, 5, 1), (5, 5, 1), (6, 6, 0), (None, None, 0), (8, 8, 0)], key=str)
