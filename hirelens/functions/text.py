@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import html
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +36,12 @@ def clean_name(c: Column) -> Column:
     return F.nullif(collapse_ws(c), F.lit(""))
 
 
-@F.pandas_udf(T.StringType())
-def decode_entities(s: pd.Series) -> pd.Series:
-    """Decode HTML character references (named and numeric) in each value."""
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
+@F.arrow_udf(T.StringType())
+def decode_entities(s: pa.Array) -> pa.Array:
+    """Decode HTML character references (named and numeric) in each value; only values with one become Python strings."""
+    marked = pc.fill_null(pc.match_substring(s, "&"), False)
+    decoded = pa.array([html.unescape(v) for v in s.filter(marked).to_pylist()], s.type)
+    return pc.replace_with_mask(s, marked, decoded)
 
 
 def strip_html(c: Column) -> Column:

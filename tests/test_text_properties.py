@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,3 +23,10 @@ def test_clean_name_and_amount_match_python(spark, values):
         t = v.strip()
         amount = float(t) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t, flags=re.ASCII) else None
         assert row.a == amount, repr(v)
+
+
+def test_entities_are_decoded_on_arrow_arrays():
+    """Values made up for the test; only those with a reference are handled one by one."""
+    values = pa.array(["a &amp; b", None, "plain", "&eacute;&#x27;", "R&D", ""])
+    assert text.decode_entities.func(values).to_pylist() == ["a & b", None, "plain", "é'", "R&D", ""]
+    assert text.decode_entities.func(pa.array([None, None], pa.string())).to_pylist() == [None, None]
