@@ -7,11 +7,12 @@ None of them sorts the whole table in one partition.
   partial row per task, not one task holding all of the key's rows. It sorts what it is
   given, so it suits narrow rows.
 * :func:`first_rows` does the same for wide rows: it finds the winners on keys and order
-  alone and looks the rows up by a hash join, so that long texts are never sorted.
+  alone and picks their rows by place, so that long texts are neither shuffled nor sorted.
 * :func:`dense_ids` numbers rows 1..n in a global order. Rows are cut into range
   buckets of at most ``bucket_rows`` consecutive minor-key values inside one major
   key; each bucket is numbered by its own window, and per-bucket offsets come from a
   running sum over the bucket counts, a table with one row per bucket.
+* :func:`place_ids` gives the same ids to wide rows without shuffling them.
 """
 
 from __future__ import annotations
@@ -32,14 +33,66 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
 
 
+def _block(minor: str) -> tuple[Column, Column]:
+    """The block of 64 consecutive values that ``minor`` lies in, and its place there from 0."""
+    return F.shiftright(minor, 6), F.col(minor).bitwiseAND(63).cast("int")
+
+
+def _bits(place: Column) -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """As :func:`first_per_key`, for rows with long texts; only copies of a winner are compared whole."""
-    places = df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_copies"))
-    first = first_per_key(places, keys, order).withColumnsRenamed({c: f"_first_{c}" for c in (*keys, *order)})
+    """As :func:`first_per_key`, for rows with long texts, which stay where they are.
+
+    ``order`` ends in an integral column that numbers the rows of a batch. The winners' places
+    go to every task as bits; only rows that share their place with others are shuffled.
+    """
+    *major, minor = order
+    first = first_per_key(df.select(*keys, *order), keys, order)
+    shared = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    block, place = _block(minor)
+    held = first.select(*order, F.lit(False).alias("_many")).unionByName(shared.select(*order, F.lit(True).alias("_many")))
+    bits = held.groupBy(*[F.col(c).alias(f"_{c}") for c in major], block.alias("_block")).agg(
+        _bits(F.when(~F.col("_many"), place)).alias("_first"), _bits(F.when(F.col("_many"), place)).alias("_shared")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in major] + [block.eqNullSafe(F.col("_block"))]
+    marked = df.join(F.broadcast(bits), same)
+    is_set = {c: F.getbit(F.coalesce(c, F.lit(0)), place) == 1 for c in ("_first", "_shared")}
+    crowded = F.coalesce(is_set["_shared"], F.lit(True))  # a row without a number has no bit
+    alone = marked.filter(~crowded & is_set["_first"]).select(*df.columns)
+    return alone.unionByName(_first_of_crowded(marked.filter(crowded).select(*df.columns), first, keys, order))
+
+
+def _first_of_crowded(rows: DataFrame, first: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    winners = first.withColumnsRenamed({c: f"_first_{c}" for c in (*keys, *order)})
     same = [F.col(c).eqNullSafe(F.col(f"_first_{c}")) for c in (*keys, *order)]
-    rows = df.join(first.hint("shuffle_hash"), same)
-    single, copied = (rows.filter(which).select(*df.columns) for which in ("_copies = 1", "_copies > 1"))
-    return single.unionByName(first_per_key(copied, keys, order))
+    return first_per_key(rows.join(winners, same, "left_semi"), keys, order)
+
+
+def place_ids(df: DataFrame, major: str, minor: str, id_col: str = "id", start: Column | int = 1) -> DataFrame:
+    """As :func:`dense_ids`, for rows with long texts, which stay where they are.
+
+    ``minor`` numbers the rows of a batch, so most values occur, each once. Counts and bits of
+    its blocks go to every task; only rows of blocks with repeated values are shuffled.
+    """
+    block, place = _block(minor)
+    counts = df.groupBy(F.col(major).alias("_major"), block.alias("_block")).agg(F.count(F.lit(1)).alias("_n"), _bits(place).alias("_bits"))
+    counts = counts.filter("_major is not null and _block is not null").withColumn("_group", F.shiftright("_block", 14))
+    groups = counts.groupBy("_major", "_group").agg(F.sum("_n").alias("_sum"))
+    before = lambda n, window: F.coalesce(F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = groups.select("_major", "_group", before("_sum", Window.orderBy("_major", "_group")).alias("_base"))
+    inside = before("_n", Window.partitionBy("_major", "_group").orderBy("_block"))
+    blocks = counts.withColumn("_inside", inside).join(groups, ["_major", "_group"])
+    blocks = blocks.select("_major", "_block", "_n", "_bits", (F.col("_base") + F.col("_inside")).alias("_offset"))
+    marked = df.join(F.broadcast(blocks), (F.col(major) == F.col("_major")) & (block == F.col("_block")))
+    lower = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), place))
+    alone = F.col("_n") == F.bit_count("_bits")
+    by_bits = F.bit_count(F.col("_bits").bitwiseAND(lower))
+    by_sort = F.row_number().over(Window.partitionBy("_major", "_block").orderBy(minor)) - 1
+    first = (start if isinstance(start, Column) else F.lit(start)) + F.col("_offset")
+    numbered = [marked.filter(which).withColumn(id_col, (first + rank).cast("long")) for which, rank in ((alone, by_bits), (~alone, by_sort))]
+    return numbered[0].unionByName(numbered[1]).select(*df.columns, id_col)
 
 
 def dense_ids(

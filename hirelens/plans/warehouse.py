@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions import text
-from hirelens.operators.ordering import dense_ids
+from hirelens.operators.ordering import dense_ids, place_ids
 from hirelens.plans import clean as clean_plan
 from hirelens.sources import files, store, tables
 
@@ -128,7 +128,7 @@ def build(clean_records: DataFrame) -> Warehouse:
     """All warehouse tables as lazy DataFrames from clean records."""
     loadable, rejects = split_rejects(clean_records)
     dims = new_members(loadable)
-    jobs, job_skills, job_locations = resolve(dense_ids(loadable, "batch", "position", id_col="job_id"), **dims)
+    jobs, job_skills, job_locations = resolve(place_ids(loadable, "batch", "position", id_col="job_id"), **dims)
     return Warehouse(jobs, **dims, job_skills=job_skills, job_locations=job_locations, rejects=rejects, clean=clean_records)
 
 
@@ -233,7 +233,7 @@ def load_version(spark: SparkSession, records: DataFrame, version_dir: str, mani
     dims = {name: spark.read.parquet(f"{version_dir}/{name}") for name in ("companies", "skills", "locations")}
     loadable, _ = split_rejects(written_records)
     jobs, job_skills, job_locations = resolve(
-        dense_ids(loadable, "batch", "position", id_col="job_id"), dims["companies"], dims["skills"], dims["locations"]
+        place_ids(loadable, "batch", "position", id_col="job_id"), dims["companies"], dims["skills"], dims["locations"]
     )
     for name, df in (("jobs", jobs), ("job_skills", job_skills), ("job_locations", job_locations)):
         store.write_parquet(df, f"{version_dir}/{name}")
@@ -278,7 +278,7 @@ def _write_changes(spark: SparkSession, before: Warehouse, records: DataFrame, f
         dims[name] = dims[name].unionByName(spark.read.parquet(f"{folder}/{name}"))
     ids = before.jobs.select("job_url", "job_id")
     new = loadable.join(ids, "job_url", "left_anti") if known_urls else loadable
-    numbered = dense_ids(new, "batch", "position", id_col="job_id", start=start["jobs"])
+    numbered = place_ids(new, "batch", "position", id_col="job_id", start=start["jobs"])
     if known_urls:
         numbered = numbered.unionByName(loadable.join(ids, "job_url"))
     for name, df in zip(("jobs", "job_skills", "job_locations"), resolve(numbered, **dims), strict=True):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.functions.dates import parse_iso_date, parse_timestamp, year_month
 from hirelens.functions.text import clean_name
-from hirelens.operators.ordering import dense_ids, first_per_key, first_rows
+from hirelens.operators.ordering import first_per_key, first_rows, place_ids
 from hirelens.plans import clean as clean_plan
 from hirelens.plans import warehouse
 from hirelens.streaming.ledger import Ledger
@@ -121,7 +121,7 @@ def load_batch(
     # Written once and read back, so the aggregate above runs once per micro-batch.
     records = ledger.write(records, "records", batch_id)
     loadable, rejects = warehouse.split_rejects(records)
-    jobs_numbered = dense_ids(loadable, "batch", "position", id_col="job_id", start=nxt["jobs"])
+    jobs_numbered = place_ids(loadable, "batch", "position", id_col="job_id", start=nxt["jobs"])
     outputs = warehouse.new_members(loadable, current, nxt) | {"rejects": rejects}
     new = {name: ledger.write(df, name, batch_id) for name, df in outputs.items()}
     known = {name: current[name].unionByName(new[name]) for name in ("companies", "skills", "locations")}

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from hirelens.operators.fuzzy import near_duplicate_pairs
 from hirelens.operators.graph import connected_components
-from hirelens.operators.ordering import dense_ids, first_per_key
+from hirelens.operators.ordering import dense_ids, first_per_key, first_rows, place_ids
 from hirelens.operators.quantiles import exact_quantiles, exact_quantiles_global
 from hirelens.operators.terms import match_terms
 
@@ -28,6 +29,30 @@ def test_dense_ids_follow_global_order_across_buckets(spark):
     assert {(r.batch, r.position, r.idx): r.id for r in got} == expected
 
 
+def test_wide_rows_are_picked_and_numbered_in_place(spark):
+    """Made-up rows: some share their place, as copies or with other keys, and some lack a part of it."""
+    rnd = random.Random(5)
+    rows = [(f"u{rnd.randint(0, 150)}", f"b{rnd.randint(0, 3)}", p, f"text {p}") for p in range(400)]
+    odd = [*rows[:9], ("u1", "b1", 70, "x"), ("v1", "b1", 70, "y"), ("v2", "b1", 70, "z"), ("u2", "b0", None, "n"), ("v3", None, 3, "m"), (None, "b2", 63, "k"), ("v4", "b0", -2, "o")]
+    for given in (rows, rows + odd):
+        df = spark.createDataFrame(given, "job_url string, batch string, position long, body string")
+        first = first_rows(df, ["job_url"], ["batch", "position"])
+        want = first_per_key(df, ["job_url"], ["batch", "position"])
+        assert sorted(map(str, first.collect())) == sorted(map(str, want.collect()))
+        placed = sorted(((r.batch, r.position) for r in want.collect() if r.batch and r.position is not None))
+        got = sorted((r.id, r.batch, r.position) for r in place_ids(want, "batch", "position", start=7).collect())
+        assert got == [(i + 7, *place) for i, place in enumerate(placed)]
+
+
+def test_wide_rows_stay_in_their_partitions(spark):
+    """Made-up rows in four partitions: only their places are shuffled, not the rows."""
+    rows = [(f"u{p % 90}", "b", p, p // 25) for p in range(100)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "job_url string, batch string, position long, part int")
+    for found, n in ((first_rows(df, ["job_url"], ["batch", "position"]), 90), (place_ids(df, "batch", "position"), 100)):
+        parts = found.select("part", F.spark_partition_id().alias("now")).collect()
+        assert len(parts) == n and all(r.part == r.now for r in parts)
+
+
 def test_exact_quantiles_match_linear_interpolation(spark):
     rnd = np.random.default_rng(3)
     groups = {"small": rnd.normal(100, 10, 7), "big": np.concatenate([rnd.integers(0, 50, 400), [25] * 300]).astype(float), "one": np.array([5.0])}
