@@ -1,12 +1,14 @@
 """Repeated passages against a plain count of every string of the given length."""
 
 import collections
+import hashlib
+import tempfile
 
 import numpy as np
 import pytest
 from corpus_rows import ODD, prose, table
 
-from hirelens.llm import repeated_text
+from hirelens.llm import queries, repeated_text
 from hirelens.llm.repeated_text import matched, remove_repeats
 
 
@@ -80,3 +82,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert remove_repeats(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least"):
         remove_repeats(table(spark, rows), 100)
+
+
+def test_the_text_that_is_left_is_returned(spark):
+    """Made-up texts that share a passage of over 50 words, once with a cut inside a character."""
+    passage = prose(3, 90)
+    docs = [(1, f"{prose(4, 9)} {passage}", "en"), (2, f"{passage} {prose(5, 9)}", "en"), (3, f"é{'b' * 500}", "fr"), (4, f"ĩ{'b' * 500}", "fr"), (5, None, "en")]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table(spark, docs).write.parquet(f"{folder}/documents.parquet")
+    left = {r["doc_id"]: r for r in queries.documents_without_repeats(spark, folder).collect()}
+    want = {i: kept for i, _, _, _, kept in plain_removal([d[:2] for d in docs], 400, False)}
+    assert {i: r["text"] for i, r in left.items()} == {i: kept.decode(errors="replace") for i, kept in want.items()}
+    assert {i: r["kept_sha256"] for i, r in left.items()} == {i: hashlib.sha256(kept).hexdigest() for i, kept in want.items()}
+    assert passage not in left[1]["text"] + left[2]["text"]
